@@ -98,6 +98,8 @@ def ingest_batch(
     lines = lines.select("source_file", "raw")
     if batch_id is None:
         batch_id = batch_id_of(lines)
+    elif lines.isEmpty():
+        batch_id = None
     if batch_id is None:
         return spark.createDataFrame([], "source_file string, raw string, error_type string, accepted boolean, loaded boolean")
 
