@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork import schemas as S
-from legwork.operators.flatten import dedup_winners, flatten_jobs, flatten_legs
-from legwork.operators.validate import LENIENT, classify_with_trip
+from legwork.operators.flatten import dedup_winners, to_jobs, to_legs
+from legwork.operators.validate import LENIENT, classify_with_trip, parse_lines
 from legwork.session import configure
 from legwork.sources.store import TripStore
 
@@ -121,34 +121,40 @@ def ingest_batch(
             winners.unpersist()
         decisions = store.read("runs", [run_id])
 
-        store.write_batch("jobs", batch_id, flatten_jobs(decisions.filter("loads_job")))
-        if stop_after == "jobs":
-            raise StopAfter("stopped after writing jobs")
-        store.write_batch("legs", batch_id, flatten_legs(decisions.filter("loads_legs")))
+        parsed = parse_lines(decisions.select("source_file", "raw", "loads_job", "loads_legs"))
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.write_batch("jobs", batch_id, to_jobs(parsed.filter("loads_job")).select(*S.JOBS_COLUMNS))
+            if stop_after == "jobs":
+                raise StopAfter("stopped after writing jobs")
+            store.write_batch("legs", batch_id, to_legs(parsed.filter("loads_legs")).select(*S.LEGS_COLUMNS))
+        finally:
+            parsed.unpersist()
     finally:
         classified.unpersist()
+    return batch_verdicts(store, batch_id, decisions)
+
 
-    loaded = decisions.filter("loads_job").select(
-        "job_id", F.col("source_file").alias("_w_file"), F.col("raw").alias("_w_raw")
+def batch_verdicts(store: TripStore, batch_id: str, decisions: DataFrame) -> DataFrame:
+    """Per-line verdicts of a batch, read back from its archives and a run's decisions.
+
+    ``loaded`` is true on every copy of a line that the run loaded as its
+    job's ``jobs`` row. Reading the written archives keeps the result fixed
+    after the store changes, and avoids parsing the lines again.
+    """
+    good = store.read("accepted_lines", [batch_id]).select(
+        "source_file", "raw", "error_type", F.lit(True).alias("accepted")
     )
-    verdicts = classify_with_trip(lines, rules).select("source_file", "raw", "job_id", "error_type", "accepted")
-    out = verdicts.join(loaded, "job_id", "left")
-    is_winner = (F.col("source_file") == F.col("_w_file")) & (F.col("raw") == F.col("_w_raw"))
+    bad = store.read("rejected_lines", [batch_id]).select(
+        "source_file", "raw", "error_type", F.lit(False).alias("accepted")
+    )
+    loaded = decisions.filter("loads_job").select("source_file", "raw", F.lit(True).alias("_loaded"))
+    out = good.unionByName(bad).join(loaded, ["source_file", "raw"], "left")
     return out.select(
-        "source_file",
-        "raw",
-        "error_type",
-        "accepted",
-        F.coalesce(F.col("accepted") & is_winner, F.lit(False)).alias("loaded"),
+        "source_file", "raw", "error_type", "accepted", F.coalesce("_loaded", F.lit(False)).alias("loaded")
     )
 
 
-def appended_rows(store: TripStore, table: str, since_batches: set[str]) -> DataFrame:
-    """Rows of a table written by batches other than ``since_batches``."""
-    batches = [b for b in store.committed(table) if b not in since_batches]
-    return store.read(table, batches).select(*(S.JOBS_COLUMNS if table == "jobs" else S.LEGS_COLUMNS))
-
-
 def ingest_by_day(trip_lines: DataFrame, store: TripStore, rules: str = LENIENT) -> DataFrame:
     """Ingest landing lines one landing date at a time, oldest first.
 
