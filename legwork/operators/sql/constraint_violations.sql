@@ -1,4 +1,4 @@
--- constraint_violations: reference statement of the query's result over the views jobs, legs and trip_lines (DuckDB).
+-- Statement of what the query returns, over views jobs, legs and trip_lines (DuckDB dialect).
 SELECT 'jobs' AS table_name, 'primary_key' AS rule, CAST(coalesce(sum(n), 0) AS BIGINT) AS bad_rows
 FROM (SELECT count(*) AS n FROM jobs GROUP BY job_id HAVING count(*) > 1)
 UNION ALL

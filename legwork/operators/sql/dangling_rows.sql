@@ -1,4 +1,4 @@
--- dangling_rows: reference statement of the query's result over the views jobs, legs and trip_lines (DuckDB).
+-- Statement of what the query returns, over views jobs, legs and trip_lines (DuckDB dialect).
 SELECT 'job_without_legs' AS kind, j.job_id AS id FROM jobs j
 WHERE NOT EXISTS (SELECT 1 FROM legs l WHERE l.job_id = j.job_id)
 UNION ALL

@@ -6,12 +6,12 @@ expressions over the parsed line, evaluated in one narrow pass with no shuffle
 and no Python UDF, so the work grows linearly with the lines and splits across
 any number of tasks.
 
-Two rule sets exist. ``lenient`` follows what the original loader did: numeric
-text passes as a coordinate, a date alone passes as a time, a repeated stop key
-keeps its last value, four time-order checks run, and a trip that starts
-unloaded but unloads first is flagged but still accepted. ``strict`` adds what
-that loader's comments asked for: numbers only, times with a clock, no
-repeated stop key, the full time order, and loading failures rejected.
+Two rule sets exist. ``lenient`` is the permissive set: numeric text passes as
+a coordinate, a date alone passes as a time, a repeated stop key keeps its last
+value, four time-order checks run, and a trip that starts unloaded but unloads
+first is flagged but still accepted. ``strict`` tightens each of these:
+numbers only, times with a clock, no repeated stop key, the full time order,
+and loading failures rejected.
 """
 
 from __future__ import annotations
