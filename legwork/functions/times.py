@@ -15,36 +15,55 @@ CLOCK_PART = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]
 TIME_TEXT = rf"^{DATE_PART}({CLOCK_PART})?\z"
 
 
-def parse_time(text: Column) -> Column:
-    """Struct ``(wall, instant, has_offset, has_clock)``; wall is null when invalid.
+def time_shape(text: Column) -> Column:
+    """True when the text has the accepted shape (one regular expression)."""
+    return F.coalesce(text.rlike(TIME_TEXT), F.lit(False))
+
+
+def time_parts(text: Column, shaped: Column) -> Column:
+    """Struct ``(wall, minutes, has_offset, has_clock)`` of text already shape-checked.
 
-    Invalid means text of the wrong shape, a date or clock that does not
-    exist, or an offset outside -23:59..+23:59. One regular expression checks
-    the shape; the offset is then read by position.
+    ``wall`` is null when the date or clock does not exist or the offset lies
+    outside -23:59..+23:59; ``minutes`` is the offset east of UTC. The offset
+    is read by position.
     """
-    shaped = F.coalesce(text.rlike(TIME_TEXT), F.lit(False))
     zulu = text.endswith("Z")
     tail = F.substring(text, -6, 6)
-    numeric = (F.length(text) > 16) & F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
+    sign = F.substring(tail, 1, 1)
+    numeric = (F.length(text) > 16) & sign.isin("+", "-") & (F.substring(tail, 4, 1) == ":")
     off_h = F.substring(tail, 2, 2).try_cast("int")
     off_m = F.substring(tail, 5, 2).try_cast("int")
     offset_ok = ~numeric | ((off_h <= 23) & (off_m <= 59))
-    minutes = F.when(numeric, F.when(F.substring(tail, 1, 1) == "-", -1).otherwise(1) * (off_h * 60 + off_m)).otherwise(0)
+    minutes = F.when(numeric, F.when(sign == "-", -1).otherwise(1) * (off_h * 60 + off_m)).otherwise(0)
     wall_text = (
         F.when(zulu, F.left(text, F.length(text) - 1))
         .when(numeric, F.left(text, F.length(text) - 6))
         .otherwise(text)
     )
-    wall = F.when(shaped & offset_ok, wall_text.try_cast("timestamp_ntz"))
-    instant = F.timestamp_add("MINUTE", -minutes, wall)
     return F.struct(
-        wall.alias("wall"),
-        instant.alias("instant"),
+        F.when(shaped & offset_ok, wall_text.try_cast("timestamp_ntz")).alias("wall"),
+        minutes.alias("minutes"),
         (shaped & (zulu | numeric)).alias("has_offset"),
         (shaped & (F.length(text) > 10)).alias("has_clock"),
     )
 
 
+def instant(parts: Column) -> Column:
+    """The instant of parsed time parts: wall-clock time minus the offset."""
+    return F.timestamp_add("MINUTE", -parts["minutes"], parts["wall"])
+
+
+def parse_time(text: Column) -> Column:
+    """Struct ``(wall, instant, has_offset, has_clock)``; wall is null when invalid."""
+    parts = time_parts(text, time_shape(text))
+    return F.struct(
+        parts["wall"].alias("wall"),
+        instant(parts).alias("instant"),
+        parts["has_offset"].alias("has_offset"),
+        parts["has_clock"].alias("has_clock"),
+    )
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double, microseconds kept."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from legwork import schemas as S
 from legwork.functions import json_text as J
-from legwork.functions.times import parse_time
+from legwork.functions.times import instant, parse_time, time_parts, time_shape
 
 LENIENT = "lenient"
 STRICT = "strict"
@@ -36,6 +36,18 @@ STOP_KEY = r"^leg_[1-9][0-9]?\z"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
+RULE_COLUMNS = [
+    "syntax_ok",
+    "schema_ok",
+    "schema_ok_strict",
+    "legs_ok",
+    "legs_ok_strict",
+    "timings_ok",
+    "timings_ok_strict",
+    "loading_ok",
+]
+
+
 def _check_rules(rules: str) -> None:
     if rules not in RULES:
         raise ValueError(f"rules must be one of {RULES}, not {rules!r}")
@@ -83,7 +95,7 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
     """Add the parsed trip and every rule result to a frame of ``raw`` lines.
 
     Columns added: ``syntax_ok``, ``schema_ok``/``schema_ok_strict``,
@@ -92,6 +104,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``start_state``, ``end_state``, ``_start``/``_end`` (parsed times),
     ``_start_xy``/``_end_xy`` (coordinates) and ``_legs`` (stops sorted by
     number). Each rule is meaningful only where the previous rules pass.
+    With ``keep_trip`` false only ``job_id`` of the trip fields is kept, which
+    is all that classification needs.
     """
     base = lines.columns
     raw = F.col("raw")
@@ -126,6 +140,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
     fields = ["syntax_ok", "_is_object", "_keys", "job_id", "driver_id", "start_state", "end_state"]
+    # Per stop, in three passes so that no lambda evaluates the same
+    # sub-expression twice: field extraction, then text-level parsing, then
+    # derived values and the stop's own validity under both rule sets.
     df = df.select(
         *base,
         *fields,
@@ -159,35 +176,78 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 s["key"].alias("key"),
                 s["shape_ok"].alias("shape_ok"),
                 s["type"].alias("type"),
-                parse_time(s["arrive_text"]).alias("arrive"),
-                parse_time(s["leave_text"]).alias("leave"),
+                s["arrive_text"].alias("arrive_text"),
+                s["leave_text"].alias("leave_text"),
+                time_shape(s["arrive_text"]).alias("arrive_shaped"),
+                time_shape(s["leave_text"]).alias("leave_shaped"),
                 _coordinate(s["items"]).alias("xy"),
             ),
-        ).alias("_stops"),
+        ).alias("_stops2"),
     )
+    df = df.select(
+        *base,
+        *fields,
+        F.transform(
+            "_stops2",
+            lambda s: F.struct(
+                s["key"].alias("key"),
+                s["shape_ok"].alias("shape_ok"),
+                s["type"].alias("type"),
+                time_parts(s["arrive_text"], s["arrive_shaped"]).alias("arrive"),
+                time_parts(s["leave_text"], s["leave_shaped"]).alias("leave"),
+                s["xy"].alias("xy"),
+            ),
+        ).alias("_stops3"),
+    )
+
+    def stop_ok(s: Column, strict: bool) -> Column:
+        return (
+            s["shape_ok"]
+            & s["type"].isin(S.STOP_TYPES)
+            & _time_ok(s["arrive"], strict)
+            & _time_ok(s["leave"], strict)
+            & _coord_ok(s["xy"], strict)
+        )
 
-    stops = F.col("_stops")
     df = df.select(
         *base,
         *fields,
-        "_stops",
         F.array_sort(
             F.transform(
-                stops,
+                "_stops3",
                 lambda s: F.struct(
                     F.substring(s["key"], 5, 3).try_cast("int").alias("leg"),
-                    s["arrive"]["instant"].alias("arrive_at"),
-                    s["leave"]["instant"].alias("leave_at"),
+                    instant(s["arrive"]).alias("arrive_at"),
+                    instant(s["leave"]).alias("leave_at"),
                     s["arrive"]["wall"].alias("arrive_time"),
                     s["leave"]["wall"].alias("leave_time"),
                     s["type"].alias("type"),
                     s["xy"]["x"].alias("x"),
                     s["xy"]["y"].alias("y"),
+                    s["key"].rlike(STOP_KEY).alias("numbered"),
+                    F.length(_stop_number_text(s["key"])).alias("number_len"),
+                    (s["arrive"]["has_offset"].cast("int") + s["leave"]["has_offset"].cast("int")).alias("offsets"),
+                    F.coalesce(stop_ok(s, strict=False), F.lit(False)).alias("ok"),
+                    F.coalesce(stop_ok(s, strict=True), F.lit(False)).alias("ok_strict"),
                 ),
             )
         ).alias("_legs"),
     )
 
+    legs = F.col("_legs")
+    df = df.select(
+        *base,
+        *fields,
+        "_legs",
+        F.size(legs).alias("_n"),
+        F.aggregate(legs, F.lit(0), lambda acc, s: acc + s["offsets"]).alias("_offsets"),
+        F.array_max(F.transform(legs, lambda s: s["number_len"])).alias("_number_len"),
+        F.forall(legs, lambda s: s["ok"]).alias("_stops_ok"),
+        F.forall(legs, lambda s: s["ok_strict"]).alias("_stops_ok_strict"),
+        F.forall(legs, lambda s: s["numbered"]).alias("_numbered"),
+        (F.transform(legs, lambda s: s["leg"]) == F.sequence(F.lit(1), F.size(legs))).alias("_one_to_n"),
+    )
+
     df = df.select(
         *base,
         *fields,
@@ -200,6 +260,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         _timings_ok_strict().alias("timings_ok_strict"),
         _loading_ok().alias("loading_ok"),
     )
+    if not keep_trip:
+        df = df.select(*base, "job_id", *RULE_COLUMNS)
     return _barrier(df)
 
 
@@ -216,39 +278,19 @@ def _barrier(df: DataFrame) -> DataFrame:
 
 
 def _schema_ok(strict: bool) -> Column:
-    keys, stops = F.col("_keys"), F.col("_stops")
+    keys = F.col("_keys")
     job_id = F.col("job_id")
     start, end = F.col("_start"), F.col("_end")
     required = F.lit(True)
     for key in S.REQUIRED_KEYS:
         required = required & F.array_contains(keys, key)
     known_keys = F.forall(keys, lambda k: k.isin(S.FIXED_KEYS) | k.rlike(LOOSE_STOP_KEY))
-    id_length = (F.length(job_id) <= S.MAX_ID_LENGTH) & F.forall(
-        stops, lambda s: F.length(job_id) + 1 + F.length(_stop_number_text(s["key"])) <= S.MAX_ID_LENGTH
+    id_length = (F.length(job_id) <= S.MAX_ID_LENGTH) & (
+        F.length(job_id) + 1 + F.col("_number_len") <= S.MAX_ID_LENGTH
     )
     states = F.col("start_state").isin(S.STATES) & F.col("end_state").isin(S.STATES)
-    stops_ok = F.forall(
-        stops,
-        lambda s: s["shape_ok"]
-        & s["type"].isin(S.STOP_TYPES)
-        & _time_ok(s["arrive"], strict)
-        & _time_ok(s["leave"], strict)
-        & _coord_ok(s["xy"], strict),
-    )
-
-    def flag(c: Column) -> Column:
-        return c.cast("int")
-
-    offsets = (
-        flag(start["has_offset"])
-        + flag(end["has_offset"])
-        + F.aggregate(
-            stops,
-            F.lit(0),
-            lambda acc, s: acc + flag(s["arrive"]["has_offset"]) + flag(s["leave"]["has_offset"]),
-        )
-    )
-    one_convention = (offsets == 0) | (offsets == 2 + 2 * F.size(stops))
+    offsets = start["has_offset"].cast("int") + end["has_offset"].cast("int") + F.col("_offsets")
+    one_convention = (offsets == 0) | (offsets == 2 + 2 * F.col("_n"))
     ok = (
         F.col("_is_object")
         & required
@@ -261,18 +303,14 @@ def _schema_ok(strict: bool) -> Column:
         & _time_ok(end, strict)
         & _coord_ok(F.col("_start_xy"), strict)
         & _coord_ok(F.col("_end_xy"), strict)
-        & stops_ok
+        & F.col("_stops_ok_strict" if strict else "_stops_ok")
         & one_convention
     )
     return F.coalesce(ok, F.lit(False))
 
 
 def _legs_ok(strict: bool) -> Column:
-    stops = F.col("_stops")
-    n = F.size(stops)
-    numbered = F.forall(stops, lambda s: s["key"].rlike(STOP_KEY))
-    numbers = F.transform(stops, lambda s: F.substring(s["key"], 5, 3).try_cast("int"))
-    ok = numbered & (n <= S.MAX_STOPS) & (F.array_sort(numbers) == F.sequence(F.lit(1), n))
+    ok = F.col("_numbered") & (F.col("_n") <= S.MAX_STOPS) & F.col("_one_to_n")
     if strict:
         written = F.filter(F.json_object_keys(F.col("raw")), lambda k: ~k.isin(S.FIXED_KEYS))
         ok = ok & (F.size(written) == F.size(F.array_distinct(written)))
@@ -345,39 +383,39 @@ def accepted(error_type: Column, rules: str = LENIENT) -> Column:
 
 def classify(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
     """``source_file, raw, error_type, accepted`` for every line, repeats kept."""
-    parsed = parse_lines(lines.select("source_file", "raw"))
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
     return parsed.select(
         "source_file", "raw", reason(rules=rules).alias("error_type")
     ).withColumn("accepted", accepted(F.col("error_type"), rules))
 
 
-def classify_with_trip(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
-    """As :func:`classify`, keeping the parsed trip fields for later stages."""
-    parsed = parse_lines(lines)
+def classify_with_trip(lines: DataFrame, rules: str = LENIENT, keep_trip: bool = False) -> DataFrame:
+    """As :func:`classify`, keeping ``job_id`` (or every parsed trip field) for later stages."""
+    parsed = parse_lines(lines, keep_trip=keep_trip)
     return parsed.withColumn("error_type", reason(rules=rules)).withColumn(
         "accepted", accepted(F.col("error_type"), rules)
     )
 
 
 def validate_syntax(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines.select("source_file", "raw")).select("source_file", "raw", "syntax_ok")
+    return parse_lines(lines.select("source_file", "raw"), keep_trip=False).select("source_file", "raw", "syntax_ok")
 
 
 def validate_schema(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
     _check_rules(rules)
     col = "schema_ok_strict" if rules == STRICT else "schema_ok"
-    parsed = parse_lines(lines.select("source_file", "raw"))
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
     return parsed.filter("syntax_ok").select("source_file", "raw", F.col(col).alias("schema_ok"))
 
 
 def validate_legs(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines.select("source_file", "raw"))
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
     return parsed.filter(F.col("syntax_ok") & F.col("schema_ok")).select("source_file", "raw", "legs_ok")
 
 
 def validate_timings(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
     _check_rules(rules)
-    parsed = parse_lines(lines.select("source_file", "raw"))
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
     if rules == STRICT:
         passed = F.col("syntax_ok") & F.col("schema_ok_strict") & F.col("legs_ok_strict")
         return parsed.filter(passed).select("source_file", "raw", F.col("timings_ok_strict").alias("timings_ok"))
@@ -386,14 +424,14 @@ def validate_timings(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
 
 
 def validate_loading(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines.select("source_file", "raw"))
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
     passed = F.col("syntax_ok") & F.col("schema_ok") & F.col("legs_ok") & F.col("timings_ok")
     return parsed.filter(passed).select("source_file", "raw", "loading_ok")
 
 
 def lenient_only_accepted(lines: DataFrame) -> DataFrame:
     """Lines the lenient rules accept and the strict rules reject, with the strict reason."""
-    parsed = parse_lines(lines.select("source_file", "raw"))
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
     lenient = reason(rules=LENIENT)
     strict = reason(rules=STRICT)
     return parsed.select(
