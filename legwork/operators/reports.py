@@ -147,13 +147,17 @@ def fleet_avg_speed(jobs: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def fleet_speed(jobs: DataFrame, legs: DataFrame, per: str = "day") -> DataFrame:
-    """Segments and mean speed per departure day (``sdate``) or dated hour (``hour``)."""
-    if per not in ("day", "hour"):
-        raise ValueError("per must be 'day' or 'hour'")
+    """Segments and mean speed per departure day (``sdate``), dated hour (``hour``)
+    or hour of the day over all days (``hour_of_day``, 0-23)."""
+    buckets = {
+        "day": F.to_date("depart_time").alias("sdate"),
+        "hour": hour_start(F.col("depart_time")).alias("hour"),
+        "hour_of_day": F.hour("depart_time").cast("int").alias("hour_of_day"),
+    }
+    if per not in buckets:
+        raise ValueError(f"per must be one of {sorted(buckets)}")
     s = segment_speeds(jobs, legs, keep_departure=True)
-    bucket = (
-        F.to_date("depart_time").alias("sdate") if per == "day" else hour_start(F.col("depart_time")).alias("hour")
-    )
+    bucket = buckets[per]
     return s.groupBy(bucket).agg(F.count(F.lit(1)).alias("segments"), F.avg("speed").alias("speed"))
 
 

@@ -172,6 +172,11 @@ def fleet_speed_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fleet_speed(*_stored(spark, folder), per="hour")
 
 
+def fleet_speed_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean segment speed by hour of the day of departure, over all stored days."""
+    return reports.fleet_speed(*_stored(spark, folder), per="hour_of_day")
+
+
 def peak_hours_7d(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.peak_hours(table(spark, folder, "legs"), days=7, as_of=as_of)
 

@@ -13,7 +13,7 @@ from legwork.plans import queries as Q
 SQL_QUERIES = [
     "constraint_violations", "dangling_rows", "driver_scorecard", "duplicate_lines", "dwell_best",
     "dwell_daily_best", "dwell_daily_worst", "dwell_median", "dwell_worst", "fleet_avg_speed",
-    "fleet_speed_daily", "fleet_speed_hourly", "jobs_per_day_30d", "jobs_per_day_7d", "loading_flagged_jobs",
+    "fleet_speed_daily", "fleet_speed_hourly", "fleet_speed_hour_of_day", "jobs_per_day_30d", "jobs_per_day_7d", "loading_flagged_jobs",
     "negative_durations", "peak_hour_of_day", "peak_hours_30d", "peak_hours_7d", "scan_lines",
     "segment_endpoints", "segment_speeds", "segments", "speed_best", "speed_daily_best", "speed_daily_worst",
     "speed_median", "speed_worst", "speeding_drivers", "speeding_segments", "speeding_segments_kmh",
