@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON number types as reported by schema_of_variant.
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
 def line_marker(raw: Column) -> Column:
@@ -50,7 +50,7 @@ def json_type(value: Column) -> Column:
 
 
 def is_number(value: Column) -> Column:
-    return json_type(value).rlike(_NUMBER_TYPES)
+    return json_type(value).rlike(NUMBER_TYPES)
 
 
 def is_string(value: Column) -> Column:
@@ -62,5 +62,15 @@ def string_value(value: Column) -> Column:
     return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
 
 
+def text_value(value: Column) -> Column:
+    """The value as text without a type test.
+
+    For fields checked against an enumeration or a text pattern: a number,
+    boolean, object or array can never match either, so the cheaper cast is
+    enough.
+    """
+    return F.try_variant_get(value, "$", "string")
+
+
 def member(obj: Column, key: str) -> Column:
     return F.try_element_at(obj, F.lit(key))

@@ -53,18 +53,29 @@ def _check_rules(rules: str) -> None:
         raise ValueError(f"rules must be one of {RULES}, not {rules!r}")
 
 
-def _coordinate(items: Column) -> Column:
-    """Coordinate facts from an ``array<variant>`` (null when not an array)."""
+# Kinds of coordinate items.
+_NUMBER, _NUMERIC_TEXT, _OTHER = 0, 1, 2
+
+
+def _item_kinds(items: Column) -> Column:
+    """Per item of an ``array<variant>``: a JSON number, decimal text, or anything else."""
+    typed = F.transform(items, lambda i: F.struct(J.json_type(i).alias("t"), i.alias("v")))
+    return F.transform(
+        typed,
+        lambda p: F.when(p["t"].rlike(J.NUMBER_TYPES), _NUMBER)
+        .when((p["t"] == "STRING") & J.text_value(p["v"]).rlike(DECIMAL_TEXT), _NUMERIC_TEXT)
+        .otherwise(_OTHER),
+    )
 
-    def numeric_text(item: Column) -> Column:
-        return J.is_string(item) & F.try_variant_get(item, "$", "string").rlike(DECIMAL_TEXT)
 
+def _coordinate(items: Column, kinds: Column) -> Column:
+    """Coordinate facts from an ``array<variant>`` and its item kinds (both null when not an array)."""
     return F.struct(
         F.try_variant_get(F.get(items, 0), "$", "double").alias("x"),
         F.try_variant_get(F.get(items, 1), "$", "double").alias("y"),
         F.coalesce(F.size(items) == 2, F.lit(False)).alias("pair"),
-        F.forall(items, lambda i: J.is_number(i)).alias("numbers"),
-        F.forall(items, lambda i: J.is_number(i) | numeric_text(i)).alias("numeric"),
+        F.forall(kinds, lambda k: k == _NUMBER).alias("numbers"),
+        F.forall(kinds, lambda k: k <= _NUMERIC_TEXT).alias("numeric"),
     )
 
 
@@ -127,10 +138,10 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
         F.map_keys(obj).alias("_keys"),
         J.string_value(J.member(obj, "job_id")).alias("job_id"),
         J.string_value(J.member(obj, "driver_id")).alias("driver_id"),
-        J.string_value(J.member(obj, "start_state")).alias("start_state"),
-        J.string_value(J.member(obj, "end_state")).alias("end_state"),
-        J.string_value(J.member(obj, "start_time")).alias("_start_text"),
-        J.string_value(J.member(obj, "end_time")).alias("_end_text"),
+        J.text_value(J.member(obj, "start_state")).alias("start_state"),
+        J.text_value(J.member(obj, "end_state")).alias("end_state"),
+        J.text_value(J.member(obj, "start_time")).alias("_start_text"),
+        J.text_value(J.member(obj, "end_time")).alias("_end_text"),
         J.as_array(J.member(obj, "start_coordinate")).alias("_start_items"),
         J.as_array(J.member(obj, "end_coordinate")).alias("_end_items"),
         F.transform(
@@ -140,16 +151,18 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
     )
 
     fields = ["syntax_ok", "_is_object", "_keys", "job_id", "driver_id", "start_state", "end_state"]
-    # Per stop, in three passes so that no lambda evaluates the same
-    # sub-expression twice: field extraction, then text-level parsing, then
-    # derived values and the stop's own validity under both rule sets.
+    # Per stop, in staged passes so that no lambda evaluates the same
+    # sub-expression twice: field extraction, item kinds, text-level parsing,
+    # then derived values and the stop's own validity under both rule sets.
     df = df.select(
         *base,
         *fields,
         parse_time(F.col("_start_text")).alias("_start"),
         parse_time(F.col("_end_text")).alias("_end"),
-        _coordinate(F.col("_start_items")).alias("_start_xy"),
-        _coordinate(F.col("_end_items")).alias("_end_xy"),
+        "_start_items",
+        "_end_items",
+        _item_kinds(F.col("_start_items")).alias("_start_kinds"),
+        _item_kinds(F.col("_end_items")).alias("_end_kinds"),
         F.transform(
             "_stops0",
             lambda s: F.struct(
@@ -158,20 +171,40 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
                     F.coalesce(F.size(s["m"]) == len(S.STOP_FIELDS), F.lit(False))
                     & F.forall(F.map_keys(s["m"]), lambda k: k.isin(S.STOP_FIELDS))
                 ).alias("shape_ok"),
-                J.string_value(J.member(s["m"], "type")).alias("type"),
-                J.string_value(J.member(s["m"], "arrive_time")).alias("arrive_text"),
-                J.string_value(J.member(s["m"], "leave_time")).alias("leave_text"),
+                J.text_value(J.member(s["m"], "type")).alias("type"),
+                J.text_value(J.member(s["m"], "arrive_time")).alias("arrive_text"),
+                J.text_value(J.member(s["m"], "leave_time")).alias("leave_text"),
                 J.as_array(J.member(s["m"], "coordinate")).alias("items"),
             ),
         ).alias("_stops1"),
     )
 
-    fields += ["_start", "_end", "_start_xy", "_end_xy"]
+    fields += ["_start", "_end"]
     df = df.select(
         *base,
         *fields,
+        _coordinate(F.col("_start_items"), F.col("_start_kinds")).alias("_start_xy"),
+        _coordinate(F.col("_end_items"), F.col("_end_kinds")).alias("_end_xy"),
         F.transform(
             "_stops1",
+            lambda s: F.struct(
+                s["key"].alias("key"),
+                s["shape_ok"].alias("shape_ok"),
+                s["type"].alias("type"),
+                s["arrive_text"].alias("arrive_text"),
+                s["leave_text"].alias("leave_text"),
+                s["items"].alias("items"),
+                _item_kinds(s["items"]).alias("kinds"),
+            ),
+        ).alias("_stops1b"),
+    )
+
+    fields += ["_start_xy", "_end_xy"]
+    df = df.select(
+        *base,
+        *fields,
+        F.transform(
+            "_stops1b",
             lambda s: F.struct(
                 s["key"].alias("key"),
                 s["shape_ok"].alias("shape_ok"),
@@ -180,7 +213,7 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
                 s["leave_text"].alias("leave_text"),
                 time_shape(s["arrive_text"]).alias("arrive_shaped"),
                 time_shape(s["leave_text"]).alias("leave_shaped"),
-                _coordinate(s["items"]).alias("xy"),
+                _coordinate(s["items"], s["kinds"]).alias("xy"),
             ),
         ).alias("_stops2"),
     )
