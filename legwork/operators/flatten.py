@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork import schemas as S
-from legwork.operators.validate import parse_lines
+from legwork.operators.validate import NO_RULES, parse_lines
 
 
 def dedup_winners(accepted_lines: DataFrame) -> DataFrame:
@@ -56,12 +56,12 @@ def to_legs(parsed: DataFrame) -> DataFrame:
 
 def flatten_jobs(winners: DataFrame) -> DataFrame:
     """Typed ``jobs`` rows from winning lines (``source_file``, ``raw``)."""
-    return to_jobs(parse_lines(winners.select("source_file", "raw"))).select(*S.JOBS_COLUMNS)
+    return to_jobs(parse_lines(winners.select("source_file", "raw"), rules=NO_RULES)).select(*S.JOBS_COLUMNS)
 
 
 def flatten_legs(winners: DataFrame) -> DataFrame:
     """Typed ``legs`` rows from winning lines (``source_file``, ``raw``)."""
-    return to_legs(parse_lines(winners.select("source_file", "raw"))).select(*S.LEGS_COLUMNS)
+    return to_legs(parse_lines(winners.select("source_file", "raw"), rules=NO_RULES)).select(*S.LEGS_COLUMNS)
 
 
 def unseen(batch: DataFrame, stored_keys: DataFrame, key: str = "job_id") -> DataFrame:

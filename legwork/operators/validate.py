@@ -106,7 +106,7 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_trip: bool = True, rules: str | None = None) -> DataFrame:
     """Add the parsed trip and every rule result to a frame of ``raw`` lines.
 
     Columns added: ``syntax_ok``, ``schema_ok``/``schema_ok_strict``,
@@ -116,7 +116,8 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
     ``_start_xy``/``_end_xy`` (coordinates) and ``_legs`` (stops sorted by
     number). Each rule is meaningful only where the previous rules pass.
     With ``keep_trip`` false only ``job_id`` of the trip fields is kept, which
-    is all that classification needs.
+    is all that classification needs; with ``rules`` set, only that rule set's
+    columns are kept, so the other set is never evaluated.
     """
     base = lines.columns
     raw = F.col("raw")
@@ -293,11 +294,28 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True) -> DataFrame:
         _timings_ok_strict().alias("timings_ok_strict"),
         _loading_ok().alias("loading_ok"),
     )
+    keep = _rule_columns(rules)
     if not keep_trip:
-        df = df.select(*base, "job_id", *RULE_COLUMNS)
+        df = df.select(*base, "job_id", *keep)
+    else:
+        df = df.select(*[c for c in df.columns if c not in RULE_COLUMNS or c in keep])
     return _barrier(df)
 
 
+# Keep no rule columns: for lines already known to be accepted.
+NO_RULES = "none"
+
+
+def _rule_columns(rules: str | None) -> list[str]:
+    if rules is None:
+        return RULE_COLUMNS
+    if rules == NO_RULES:
+        return []
+    _check_rules(rules)
+    suffix = "_strict" if rules == STRICT else ""
+    return ["syntax_ok", "schema_ok" + suffix, "legs_ok" + suffix, "timings_ok" + suffix, "loading_ok"]
+
+
 def _barrier(df: DataFrame) -> DataFrame:
     """Keep later filters above the parsed columns.
 
@@ -416,7 +434,7 @@ def accepted(error_type: Column, rules: str = LENIENT) -> Column:
 
 def classify(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
     """``source_file, raw, error_type, accepted`` for every line, repeats kept."""
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=rules)
     return parsed.select(
         "source_file", "raw", reason(rules=rules).alias("error_type")
     ).withColumn("accepted", accepted(F.col("error_type"), rules))
@@ -424,31 +442,32 @@ def classify(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
 
 def classify_with_trip(lines: DataFrame, rules: str = LENIENT, keep_trip: bool = False) -> DataFrame:
     """As :func:`classify`, keeping ``job_id`` (or every parsed trip field) for later stages."""
-    parsed = parse_lines(lines, keep_trip=keep_trip)
+    parsed = parse_lines(lines, keep_trip=keep_trip, rules=rules)
     return parsed.withColumn("error_type", reason(rules=rules)).withColumn(
         "accepted", accepted(F.col("error_type"), rules)
     )
 
 
 def validate_syntax(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines.select("source_file", "raw"), keep_trip=False).select("source_file", "raw", "syntax_ok")
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
+    return parsed.select("source_file", "raw", "syntax_ok")
 
 
 def validate_schema(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
     _check_rules(rules)
     col = "schema_ok_strict" if rules == STRICT else "schema_ok"
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=rules)
     return parsed.filter("syntax_ok").select("source_file", "raw", F.col(col).alias("schema_ok"))
 
 
 def validate_legs(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
     return parsed.filter(F.col("syntax_ok") & F.col("schema_ok")).select("source_file", "raw", "legs_ok")
 
 
 def validate_timings(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
     _check_rules(rules)
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=rules)
     if rules == STRICT:
         passed = F.col("syntax_ok") & F.col("schema_ok_strict") & F.col("legs_ok_strict")
         return parsed.filter(passed).select("source_file", "raw", F.col("timings_ok_strict").alias("timings_ok"))
@@ -457,7 +476,7 @@ def validate_timings(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
 
 
 def validate_loading(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False)
+    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
     passed = F.col("syntax_ok") & F.col("schema_ok") & F.col("legs_ok") & F.col("timings_ok")
     return parsed.filter(passed).select("source_file", "raw", "loading_ok")
 

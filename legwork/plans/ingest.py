@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from legwork import schemas as S
 from legwork.operators.flatten import dedup_winners, to_jobs, to_legs
-from legwork.operators.validate import LENIENT, classify_with_trip, parse_lines
+from legwork.operators.validate import LENIENT, NO_RULES, classify_with_trip, parse_lines
 from legwork.session import configure
 from legwork.sources.store import TripStore
 
@@ -121,7 +121,7 @@ def ingest_batch(
             winners.unpersist()
         decisions = store.read("runs", [run_id])
 
-        parsed = parse_lines(decisions.select("source_file", "raw", "loads_job", "loads_legs"))
+        parsed = parse_lines(decisions.select("source_file", "raw", "loads_job", "loads_legs"), rules=NO_RULES)
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.write_batch("jobs", batch_id, to_jobs(parsed.filter("loads_job")).select(*S.JOBS_COLUMNS))
