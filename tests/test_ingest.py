@@ -135,3 +135,13 @@ def test_stream_restart_equals_batch(spark, scratch):
         cols = store.read(table).columns
         assert rows(store.read(table), *cols) == rows(batch.read(table), *cols), table
     assert store.read("legs").filter("job_id = 'B'").count() == 2
+
+
+def test_all_bad_batch_loads_nothing(spark, scratch):
+    land = os.path.join(scratch, "in")
+    write(land, "t1.txt", ["{", "[1]", line("A", 2, start_time="2024-01-05T10:00:00")])
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    out = ingest_batch(read_lines(spark, land), store)
+    assert out.filter("accepted").count() == 0 and out.count() == 3
+    assert store.read("jobs").count() == 0 and store.read("legs").count() == 0
+    assert rows(store.read("rejected_lines"), "error_type") == [("schema",), ("syntax",), ("timings",)]

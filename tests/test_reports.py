@@ -103,3 +103,13 @@ def test_date_window_has_no_upper_bound(spark):
     rows = reports.peak_hours(legs, 7, dt.date(2024, 3, 31)).collect()
     assert [(r.num_legs, r.hour) for r in rows] == [(2, T("2030-01-01 05:00:00")), (1, T("2024-03-24 00:00:00"))]
     assert rows[0].sdate == T("2030-01-01 00:00:00")
+
+
+@pytest.mark.parametrize("table_dir", ["sf0.01", "odd"])
+def test_segments_equal_stops_plus_jobs_with_stops(spark, table_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], table_dir)
+    dwell = Q.stop_dwell(spark, folder)
+    jobs_with_stops = dwell.select("job_id").distinct().count()
+    assert Q.segments(spark, folder).count() == dwell.count() + jobs_with_stops
+    closing = Q.segments(spark, folder).filter("end_leg_id = 999").count()
+    assert closing == jobs_with_stops

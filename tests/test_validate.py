@@ -161,3 +161,31 @@ def test_stage_outputs(spark, data_dir):
         ["source_file", "raw"],
     )
     assert joined.filter(F.col("strict") & ~F.col("lenient")).count() == 0
+
+
+def test_verdicts_ignore_key_order_and_spacing(spark, data_dir):
+    import random
+
+    rnd = random.Random(3)
+    accepted = Q.split_accepted(spark, data_dir).collect()
+    originals, variants = [], []
+    def repeats(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    for i, row in enumerate(accepted):
+        try:
+            doc = json.loads(row.raw, object_pairs_hook=repeats)
+        except ValueError:
+            continue
+        items = list(doc.items())
+        rnd.shuffle(items)
+        originals.append((f"o{i}", row.raw))
+        variants.append((f"o{i}", json.dumps(dict(items), indent=rnd.choice([None, 1]), ensure_ascii=rnd.random() < 0.5).replace("\n", " ")))
+    schema = "source_file string, raw string"
+    for rules in (V.LENIENT, V.STRICT):
+        a = {r.source_file: r.error_type for r in V.classify(spark.createDataFrame(originals, schema), rules).collect()}
+        b = {r.source_file: r.error_type for r in V.classify(spark.createDataFrame(variants, schema), rules).collect()}
+        assert a == b
