@@ -35,7 +35,6 @@ STOP_KEY = r"^leg_[1-9][0-9]?\z"
 # Coordinate text the lenient rules accept.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-
 RULE_COLUMNS = [
     "syntax_ok",
     "schema_ok",
@@ -411,7 +410,7 @@ def _loading_ok() -> Column:
     return F.coalesce(~unloads_empty, F.lit(True))
 
 
-def reason(parsed: DataFrame | None = None, rules: str = LENIENT) -> Column:
+def reason(rules: str = LENIENT) -> Column:
     """The first failing check of a parsed line, or null when all pass."""
     _check_rules(rules)
     suffix = "_strict" if rules == STRICT else ""
@@ -449,11 +448,13 @@ def classify_with_trip(lines: DataFrame, rules: str = LENIENT, keep_trip: bool =
 
 
 def validate_syntax(lines: DataFrame) -> DataFrame:
+    """Every line with ``syntax_ok``: exactly one well-formed JSON value."""
     parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
     return parsed.select("source_file", "raw", "syntax_ok")
 
 
 def validate_schema(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
+    """Well-formed lines with ``schema_ok``: keys, types, enumerations, coordinates, time text."""
     _check_rules(rules)
     col = "schema_ok_strict" if rules == STRICT else "schema_ok"
     parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=rules)
@@ -461,11 +462,13 @@ def validate_schema(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
 
 
 def validate_legs(lines: DataFrame) -> DataFrame:
+    """Lines passing the schema with ``legs_ok``: stop keys numbered exactly 1 to n, n at most 20."""
     parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
     return parsed.filter(F.col("syntax_ok") & F.col("schema_ok")).select("source_file", "raw", "legs_ok")
 
 
 def validate_timings(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
+    """Lines passing the stop numbering with ``timings_ok`` under the chosen time-order rules."""
     _check_rules(rules)
     parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=rules)
     if rules == STRICT:
@@ -476,6 +479,7 @@ def validate_timings(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
 
 
 def validate_loading(lines: DataFrame) -> DataFrame:
+    """Lines passing the lenient timings with ``loading_ok``: false when an unloaded start unloads first."""
     parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
     passed = F.col("syntax_ok") & F.col("schema_ok") & F.col("legs_ok") & F.col("timings_ok")
     return parsed.filter(passed).select("source_file", "raw", "loading_ok")
