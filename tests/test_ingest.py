@@ -145,3 +145,27 @@ def test_all_bad_batch_loads_nothing(spark, scratch):
     assert out.filter("accepted").count() == 0 and out.count() == 3
     assert store.read("jobs").count() == 0 and store.read("legs").count() == 0
     assert rows(store.read("rejected_lines"), "error_type") == [("schema",), ("syntax",), ("timings",)]
+
+
+def test_stream_crash_inside_a_micro_batch_then_restart(spark, scratch):
+    land = os.path.join(scratch, "in")
+    write(land, "trips-20240401T000000-1.txt", [line("A", 2), line("B", 3), "{bad"])
+    write(land, "trips-20240401T010000-2.txt", [line("B", 5), line("C", 1)])
+    os.utime(os.path.join(land, "trips-20240401T000000-1.txt"), (1_700_000_000, 1_700_000_000))
+    os.utime(os.path.join(land, "trips-20240401T010000-2.txt"), (1_700_000_100, 1_700_000_100))
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    ckpt = os.path.join(scratch, "ckpt")
+    crashed = ingest_stream(spark, land, store, ckpt, max_files_per_trigger=1, stop_after="jobs")
+    try:
+        crashed.awaitTermination()
+        raise AssertionError("expected the stream to fail")
+    except Exception as exc:
+        assert "stopped after writing jobs" in str(exc)
+    assert store.read("jobs").count() == 2 and store.read("legs").count() == 0
+    ingest_stream(spark, land, store, ckpt, max_files_per_trigger=1).awaitTermination()
+
+    batch = TripStore(spark, os.path.join(scratch, "batch"))
+    ingest_batch(read_lines(spark, land), batch)
+    for table in ["jobs", "legs", "accepted_lines", "rejected_lines"]:
+        cols = store.read(table).columns
+        assert rows(store.read(table), *cols) == rows(batch.read(table), *cols), table
