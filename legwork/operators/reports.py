@@ -201,3 +201,36 @@ def driver_scorecard(jobs: DataFrame, legs: DataFrame, limit_kmh: float = 80.0)
         "avg_speed",
         F.coalesce("fast_segments", F.lit(0)).cast("bigint").alias("fast_segments"),
     )
+
+
+def driver_daily_activity(jobs: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per driver and trip start date: trips, stops, whole-minute driving hours and mean dwell.
+
+    Each measure is aggregated at its own grain (trips, stops, segments) and
+    keyed by the trip's start date, then the three small per-(driver, date)
+    results are joined.
+    """
+    day = F.to_date("start_time").alias("sdate")
+    trips = jobs.groupBy("driver_id", day).agg(F.count(F.lit(1)).alias("trips"))
+    dated = jobs.select("job_id", F.to_date("start_time").alias("sdate"))
+    stops = (
+        stop_dwell(jobs, legs)
+        .join(dated, "job_id")
+        .groupBy("driver_id", "sdate")
+        .agg(F.count(F.lit(1)).alias("stops"), F.avg("dwell_s").alias("avg_dwell_s"))
+    )
+    driving = (
+        segment_speeds(jobs, legs)
+        .join(dated, "job_id")
+        .groupBy("driver_id", "sdate")
+        .agg(F.sum("hours").cast("double").alias("driving_hours"))
+    )
+    out = trips.join(stops, ["driver_id", "sdate"], "left").join(driving, ["driver_id", "sdate"], "left")
+    return out.select(
+        "driver_id",
+        "sdate",
+        "trips",
+        F.coalesce("stops", F.lit(0)).cast("bigint").alias("stops"),
+        "driving_hours",
+        "avg_dwell_s",
+    )

@@ -257,6 +257,11 @@ def speeding_segments_kmh(spark: SparkSession, folder: str) -> DataFrame:
     return seg.speeding_segments_kmh(*_stored(spark, folder))
 
 
+def driver_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, stops, driving hours and mean dwell per driver and trip start date."""
+    return reports.driver_daily_activity(*_stored(spark, folder))
+
+
 def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.driver_scorecard(*_stored(spark, folder))
 

@@ -30,6 +30,7 @@ def report_set(jobs: DataFrame, legs: DataFrame, as_of: dt.date) -> dict[str, Da
         "fleet_avg_speed": reports.fleet_avg_speed(jobs, legs),
         "fleet_speed_daily": reports.fleet_speed(jobs, legs, "day"),
         "fleet_speed_hourly": reports.fleet_speed(jobs, legs, "hour"),
+        "fleet_speed_hour_of_day": reports.fleet_speed(jobs, legs, "hour_of_day"),
         "dwell_best": reports.driver_dwell(jobs, legs, best=True),
         "dwell_worst": reports.driver_dwell(jobs, legs, best=False),
         "speed_best": reports.driver_speed(jobs, legs, best=True),
@@ -44,6 +45,7 @@ def report_set(jobs: DataFrame, legs: DataFrame, as_of: dt.date) -> dict[str, Da
         "speeding_drivers": reports.speeding_drivers(jobs, legs),
         "speeding_segments_kmh": seg.speeding_segments_kmh(jobs, legs),
         "driver_scorecard": reports.driver_scorecard(jobs, legs),
+        "driver_daily_activity": reports.driver_daily_activity(jobs, legs),
         "negative_durations": seg.negative_durations(jobs, legs),
         "loading_flagged_jobs": audits.loading_flagged_jobs(jobs, legs),
         "dangling_rows": audits.dangling_rows(jobs, legs),

@@ -11,7 +11,7 @@ from legwork.operators import reports, segments
 from legwork.plans import queries as Q
 
 SQL_QUERIES = [
-    "constraint_violations", "dangling_rows", "driver_scorecard", "duplicate_lines", "dwell_best",
+    "constraint_violations", "dangling_rows", "driver_daily_activity", "driver_scorecard", "duplicate_lines", "dwell_best",
     "dwell_daily_best", "dwell_daily_worst", "dwell_median", "dwell_worst", "fleet_avg_speed",
     "fleet_speed_daily", "fleet_speed_hourly", "fleet_speed_hour_of_day", "jobs_per_day_30d", "jobs_per_day_7d", "loading_flagged_jobs",
     "negative_durations", "peak_hour_of_day", "peak_hours_30d", "peak_hours_7d", "scan_lines",
