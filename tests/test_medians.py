@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from legwork.operators.medians import approx_median, exact_median
@@ -40,3 +42,23 @@ def test_approx_median_within_rank_bound(spark):
         ranks = [i + 1 for i, v in enumerate(vals) if v == got[g]]
         assert any(abs(r - n / 2) <= 0.01 * n + 1 for r in ranks), g
     assert df.filter(F.col("v").isNull()).count() == 1
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c", "hot", "hot", "hot"]), st.integers(-20, 20).map(float)),
+        min_size=1,
+        max_size=120,
+    ),
+    parts=st.integers(1, 6),
+)
+def test_exact_median_any_grouping_and_partitioning(spark, rows, parts):
+    df = spark.createDataFrame(rows, "g string, v double").repartition(parts)
+    got = {r.g: r.m for r in exact_median(df, "g", "v", "m").collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert got[g] == float(np.median(vals)), g
