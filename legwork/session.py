@@ -1,5 +1,7 @@
 """Session settings shared by every entry point."""
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # A repeated JSON key keeps its last value, as a JSON object decoder does.
@@ -16,16 +18,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, taken from the session.
 
-    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``.
-    Raises when neither is set, since a machine-local fallback would not
-    survive the loss of an executor on a cluster.
+    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``. Where
+    neither is set, a session that runs in one process gets a new temporary
+    folder; on a cluster this raises, since a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+    if not conf:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+        conf = tempfile.mkdtemp(prefix="checkpoints-")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir()
