@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import decontamination, mixing, quality_classifier, sharding, simhash, token_counts
+from legwork.llm import (
+    decontamination,
+    licences,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+)
 from legwork.llm.frames import documents, utf8_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -28,6 +39,34 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in the documents, with the licence that each is most like."""
+    return licences.licence_notices(documents(spark, folder))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one, or an earlier part of it, has."""
+    return line_dedup.without_repeats(documents(spark, folder)).select("doc_id", "lines_cut", "text")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of every document, and whether the quality rules keep it."""
+    return quality_rules.judged(documents(spark, folder))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: counts and a digest of those of known form, and the spans of all."""
+    found = secret_scan.secrets(documents(spark, folder))
+    known = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index(secret_scan.RANDOM))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)),
+        F.sha2(secret_scan.listed(known).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, by a network trained on the folder's labels."""
     docs = documents(spark, folder)
