@@ -116,7 +116,11 @@ def licence_notices(
     pairs = F.transform(
         F.slice("_words", F.lit(1), F.size("_words") - 1), lambda w, i: F.concat(w, F.lit(" "), F.get("_words", i + 1))
     )
-    rows = _computed(rows, "_pairs", F.array_distinct(pairs))
+    # Most passages share no bigram with any template.
+    known = sorted({g for _, grams in entries for g in grams})
+    rows = _computed(rows, "_all", pairs)
+    rows = _computed(rows, "_shared", F.exists("_all", lambda p: p.isin(known))).filter("_shared")
+    rows = _computed(rows, "_pairs", F.array_distinct("_all"))
     size = F.size("_pairs")
     rows = rows.filter((size >= shortest) & (size <= longest))
 
