@@ -28,7 +28,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """Unbroken runs of repeated lines with ``min_words`` words or more, as ``run`` and ``i`` (place in the run) added to the lines."""
+    lines = settled(lines)
     counts = settled(lines.groupBy("id").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("id"))
+    # Dealt by text once, for the copies of a row and for all windows.
+    lines = lines.repartition(*DOC).dropDuplicates([*DOC, "line"])
     lines = lines.withColumn("seq", F.row_number().over(Window.partitionBy(*DOC).orderBy("line")))
     repeated = lines.join(counts, "id")
     in_doc = Window.partitionBy(*DOC).orderBy("seq")
@@ -61,7 +64,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     a smaller ``doc_id`` or further up in its own. Runs longer than that are covered by their parts. Rows equal in both
     ``doc_id`` and text count as one text. Blank lines neither count nor end a run.
     """
-    rows, levels = _ranked(_stretches(_lines(docs.select("doc_id", "text").distinct()), min_words), min_words)
+    rows, levels = _ranked(_stretches(_lines(docs), min_words), min_words)
     ranks = [f"r{k}" for k in range(levels)]
     # The shortest prefix with enough words starts an interval. Its lines are two overlapping powers of two.
     reach = Window.partitionBy(*DOC, "run").orderBy("i").rowsBetween(0, min_words - 1)
