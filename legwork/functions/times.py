@@ -64,14 +64,24 @@ def parse_time(text: Column) -> Column:
     )
 
 
+def _microseconds(start: Column, end: Column) -> Column:
+    """``end - start`` of two wall-clock times as a long.
+
+    The times are subtracted as they are. ``timestamp_diff`` would read them in the session's time zone first,
+    where a clock change may lie between them.
+    """
+    return ((end - start).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double, microseconds kept."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6)
+    return _microseconds(start, end) / F.lit(1e6)
 
 
 def whole_minute_hours(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, truncated toward zero, divided by 60."""
-    return F.timestamp_diff("MINUTE", start, end) / F.lit(60.0)
+    micros = _microseconds(start, end)
+    return (micros - micros % 60_000_000) / F.lit(3.6e9)
 
 
 def day_start(ts: Column) -> Column:

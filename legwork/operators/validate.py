@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from legwork import schemas as S
 from legwork.functions import json_text as J
 from legwork.functions.times import instant, parse_time, time_parts, time_shape
+from legwork.session import configure
 
 LENIENT = "lenient"
 STRICT = "strict"
 RULES = (LENIENT, STRICT)
 
-# Any key other than the fixed ones must look like stop keys to pass the
-# schema check; exact numbering is the legs check.
-LOOSE_STOP_KEY = r"^(leg_[0-9]+)+\z"
+# Any key other than the fixed ones must consist of these to pass the schema
+# check; exact numbering is the legs check.
+LOOSE_STOP_KEY = r"leg_[0-9]+"
 # A stop key the legs check accepts: leg_N, N from 1 without leading zeros.
 STOP_KEY = r"^leg_[1-9][0-9]?\z"
 # Coordinate text the lenient rules accept.
@@ -92,20 +93,18 @@ def _stop_number_text(key: Column) -> Column:
     return F.regexp_replace(F.substring(key, 5, 1 << 20), r"^0+(?=[0-9])", "")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster's cores when the scan yields fewer tasks.
+def _only_stop_keys(key: Column) -> Column:
+    """Whether a key is one or more stop keys in a row.
 
-    Parsing costs far more per row than reading, so a small input stored as
-    one file or row group would otherwise be parsed by a single task. Large
-    inputs already scan into many partitions and pass through unchanged.
+    They are removed one by one. A pattern for the whole key would recurse once for each, and a long key
+    would overflow the stack.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    return (key != "") & (F.regexp_replace(key, LOOSE_STOP_KEY, "") == "")
 
 
-def parse_lines(lines: DataFrame, keep_trip: bool = True, rules: str | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, keep_trip: bool = True, rules: str | None = None, only: list[str] | None = None
+) -> DataFrame:
     """Add the parsed trip and every rule result to a frame of ``raw`` lines.
 
     Columns added: ``syntax_ok``, ``schema_ok``/``schema_ok_strict``,
@@ -116,12 +115,14 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True, rules: str | None = No
     number). Each rule is meaningful only where the previous rules pass.
     With ``keep_trip`` false only ``job_id`` of the trip fields is kept, which
     is all that classification needs; with ``rules`` set, only that rule set's
-    columns are kept, so the other set is never evaluated.
+    columns are kept, so the other set is never evaluated; with ``only`` set, no
+    other column than these is added or evaluated.
     """
+    configure(lines.sparkSession)
     base = lines.columns
     raw = F.col("raw")
 
-    df = spread(lines).select(*base, J.line_marker(raw).alias("_marker"))
+    df = lines.select(*base, J.line_marker(raw).alias("_marker"))
     df = df.select(*base, "_marker", J.wrapped_value(raw, F.col("_marker")).alias("_wrapped"))
     wrapped = F.col("_wrapped")
     df = df.select(
@@ -294,7 +295,9 @@ def parse_lines(lines: DataFrame, keep_trip: bool = True, rules: str | None = No
         _loading_ok().alias("loading_ok"),
     )
     keep = _rule_columns(rules)
-    if not keep_trip:
+    if only is not None:
+        df = df.select(*base, *only)
+    elif not keep_trip:
         df = df.select(*base, "job_id", *keep)
     else:
         df = df.select(*[c for c in df.columns if c not in RULE_COLUMNS or c in keep])
@@ -334,7 +337,7 @@ def _schema_ok(strict: bool) -> Column:
     required = F.lit(True)
     for key in S.REQUIRED_KEYS:
         required = required & F.array_contains(keys, key)
-    known_keys = F.forall(keys, lambda k: k.isin(S.FIXED_KEYS) | k.rlike(LOOSE_STOP_KEY))
+    known_keys = F.forall(keys, lambda k: k.isin(S.FIXED_KEYS) | _only_stop_keys(k))
     id_length = (F.length(job_id) <= S.MAX_ID_LENGTH) & (
         F.length(job_id) + 1 + F.col("_number_len") <= S.MAX_ID_LENGTH
     )
@@ -449,7 +452,7 @@ def classify_with_trip(lines: DataFrame, rules: str = LENIENT, keep_trip: bool =
 
 def validate_syntax(lines: DataFrame) -> DataFrame:
     """Every line with ``syntax_ok``: exactly one well-formed JSON value."""
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
+    parsed = parse_lines(lines.select("source_file", "raw"), only=["syntax_ok"])
     return parsed.select("source_file", "raw", "syntax_ok")
 
 
@@ -457,13 +460,13 @@ def validate_schema(lines: DataFrame, rules: str = LENIENT) -> DataFrame:
     """Well-formed lines with ``schema_ok``: keys, types, enumerations, coordinates, time text."""
     _check_rules(rules)
     col = "schema_ok_strict" if rules == STRICT else "schema_ok"
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=rules)
+    parsed = parse_lines(lines.select("source_file", "raw"), only=["syntax_ok", col])
     return parsed.filter("syntax_ok").select("source_file", "raw", F.col(col).alias("schema_ok"))
 
 
 def validate_legs(lines: DataFrame) -> DataFrame:
     """Lines passing the schema with ``legs_ok``: stop keys numbered exactly 1 to n, n at most 20."""
-    parsed = parse_lines(lines.select("source_file", "raw"), keep_trip=False, rules=LENIENT)
+    parsed = parse_lines(lines.select("source_file", "raw"), only=["syntax_ok", "schema_ok", "legs_ok"])
     return parsed.filter(F.col("syntax_ok") & F.col("schema_ok")).select("source_file", "raw", "legs_ok")
 
 

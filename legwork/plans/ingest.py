@@ -24,13 +24,14 @@ import hashlib
 import time
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork import schemas as S
 from legwork.operators.flatten import dedup_winners, to_jobs, to_legs
 from legwork.operators.validate import LENIENT, NO_RULES, classify_with_trip, parse_lines
 from legwork.session import configure
+from legwork.sources.landing import landing_files, read_lines
 from legwork.sources.store import TripStore
 
 RESULT_COLUMNS = ["source_file", "raw", "error_type", "accepted", "loaded"]
@@ -40,13 +41,35 @@ class StopAfter(Exception):
     """Raised by :func:`ingest_batch` when asked to stop after a given step."""
 
 
-def batch_id_of(lines: DataFrame, prefix: str = "b") -> str | None:
-    """A batch id derived from the distinct file names of the lines, or None if empty."""
-    names = lines.agg(F.array_sort(F.collect_set("source_file")).alias("n")).first()["n"]
-    if not names:
-        return None
-    digest = hashlib.sha256("\n".join(names).encode("utf-8")).hexdigest()[:24]
-    return f"{prefix}-{digest}"
+def batch_id_of(files: list[tuple[str, int, int]]) -> str:
+    """A batch id derived from the names, sizes and modification times of its files."""
+    text = "\n".join(f"{name}/{size}/{modified}" for name, size, modified in sorted(files))
+    return f"b-{hashlib.sha256(text.encode('utf-8')).hexdigest()[:24]}"
+
+
+def ingest_folder(spark: SparkSession, folder: str, store: TripStore, rules: str = LENIENT) -> list[DataFrame]:
+    """Ingest the files of a landing folder that the store has not loaded yet; returns the verdicts of each batch.
+
+    The store records each file by name, size and modification time before it loads it. A file replaced under its old name
+    therefore loads again, and loaded files may stay in the folder. The files of a run that stopped halfway form
+    the first batch of the next run, those that have arrived since the second. Without new files nothing is written.
+    """
+    fields = "source_file string, size long, modified long"
+    finished = store.committed("legs")
+    todo = [batch for batch in store.committed("loaded_files") if batch not in finished]
+    if present := landing_files(spark, folder):
+        listed = spark.createDataFrame(present, fields)
+        seen = store.read("loaded_files")
+        new = [tuple(r) for r in listed.join(seen, ["source_file", "size", "modified"], "left_anti").collect()]
+        if new:
+            todo.append(batch_id_of(new))
+            store.write_batch("loaded_files", todo[-1], spark.createDataFrame(new, fields))
+    verdicts = []
+    for batch in todo:
+        names = [r["source_file"] for r in store.read("loaded_files", [batch]).select("source_file").collect()]
+        lines = read_lines(spark, folder).filter(F.col("source_file").isin(names))
+        verdicts.append(ingest_batch(lines, store, batch, rules))
+    return verdicts
 
 
 # Batch job ids up to this count are broadcast when narrowing the store.
@@ -82,8 +105,8 @@ def _load_decisions(winners: DataFrame, store: TripStore, n_winners: int) -> Dat
 def ingest_batch(
     lines: DataFrame,
     store: TripStore,
+    batch_id: str,
     rules: str = LENIENT,
-    batch_id: str | None = None,
     stop_after: str | None = None,
 ) -> DataFrame:
     """Ingest one batch of landing lines (``source_file``, ``raw``) into ``store``.
@@ -92,15 +115,16 @@ def ingest_batch(
     accepted, loaded``; ``loaded`` is true on every copy of the line that adds
     its job to ``jobs``. ``stop_after`` (``"jobs"``) stops the run after that
     write, as a crash would, for recovery drills.
+
+    ``batch_id`` names these lines: lines given under the id of a finished batch are not looked at, nothing is
+    written, and the result is that batch's verdicts with ``loaded`` false.
     """
     spark = lines.sparkSession
     configure(spark)
     lines = lines.select("source_file", "raw")
-    if batch_id is None:
-        batch_id = batch_id_of(lines)
-    elif lines.isEmpty():
-        batch_id = None
-    if batch_id is None:
+    if store.has_batch("legs", batch_id):
+        return batch_verdicts(store, batch_id, store.read("runs", []))
+    if lines.isEmpty():
         return spark.createDataFrame([], "source_file string, raw string, error_type string, accepted boolean, loaded boolean")
 
     classified = classify_with_trip(lines, rules).select("source_file", "raw", "job_id", "error_type", "accepted")
@@ -170,7 +194,7 @@ def ingest_by_day(trip_lines: DataFrame, store: TripStore, rules: str = LENIENT)
         batch = f"day-{day.isoformat()}"
         before_jobs = set(store.committed("jobs"))
         before_legs = set(store.committed("legs"))
-        result = ingest_batch(dated.filter(F.col("landing_day") == F.lit(day)), store, rules, batch_id=batch)
+        result = ingest_batch(dated.filter(F.col("landing_day") == F.lit(day)), store, batch, rules)
         stats = result.agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(~F.col("accepted")).alias("rejected"),

@@ -30,8 +30,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The scanned lines. A table stored in fewer pieces than there are cores is dealt to all of them for parsing."""
     configure(spark)
-    return _scan(table(spark, folder, "trip_lines"))
+    lines = table(spark, folder, "trip_lines")
+    cores = spark.sparkContext.defaultParallelism
+    return _scan(lines, cores if lines.rdd.getNumPartitions() < cores else None)
 
 
 def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -39,6 +39,8 @@ def report_set(jobs: DataFrame, legs: DataFrame, as_of: dt.date) -> dict[str, Da
         "dwell_daily_worst": reports.daily_driver_dwell(jobs, legs, best=False),
         "speed_daily_best": reports.daily_driver_speed(jobs, legs, best=True),
         "speed_daily_worst": reports.daily_driver_speed(jobs, legs, best=False),
+        "dwell_median": reports.dwell_median(jobs, legs),
+        "speed_median": reports.speed_median(jobs, legs),
         "dwell_median_approx": reports.dwell_median(jobs, legs, approximate=True),
         "speed_median_approx": reports.speed_median(jobs, legs, approximate=True),
         "speeding_segments": reports.speeding_segments(jobs, legs),

@@ -34,17 +34,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every ``.txt`` file in the folder root: ``source_file, raw``.
 
     Reads with a root-level glob, so files in sub-folders are never listed.
-    Returns an empty frame when the folder holds no such file.
+    Returns an empty frame when the folder holds no such file. Spark skips files
+    whose names start with ``_`` or ``.``; a folder with such a ``.txt`` file raises an error that names it.
     """
-    if not landing_files(spark, folder):
+    names = [name for name, _, _ in landing_files(spark, folder)]
+    if hidden := [name for name in names if name[0] in "_."]:
+        raise ValueError(f"these files can't be read under their names: {', '.join(hidden)}")
+    if not names:
         return spark.createDataFrame([], "source_file string, raw string")
     pattern = folder.rstrip("/") + "/*" + TXT_SUFFIX
     text = spark.read.option("lineSep", "\n").text(pattern)
     return text.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("raw"))
 
 
-def scan_lines(trip_lines: DataFrame) -> DataFrame:
-    """Rows of a line table a folder scan would read: root-level ``.txt`` files only."""
+def scan_lines(trip_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows of a line table a folder scan would read: root-level ``.txt`` files only.
+
+    Parsing costs far more than reading. ``partitions`` deals the lines to that many tasks, for a small table
+    that is stored as one piece; large tables don't need it.
+    """
     name = F.col("source_file")
     kept = ~name.contains("/") & name.endswith(TXT_SUFFIX)
-    return trip_lines.filter(kept).select("source_file", "raw")
+    lines = trip_lines.filter(kept).select("source_file", "raw")
+    return lines.repartition(partitions) if partitions else lines

@@ -10,8 +10,8 @@ them.
 
 Tables: ``jobs`` and ``legs`` (the trip store), ``accepted_lines`` (append-only
 history of accepted raw lines), ``rejected_lines`` (quarantine, partitioned by
-``error_type``) and ``runs`` (the dedup winners and load decisions of each
-run).
+``error_type``), ``runs`` (the dedup winners and load decisions of each
+run) and ``loaded_files`` (name, size and modification time of each landing file loaded).
 """
 
 from __future__ import annotations
@@ -48,12 +48,20 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("loads_legs", T.BooleanType()),
     ]
 )
+FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("modified", T.LongType()),
+    ]
+)
 SCHEMAS = {
     "jobs": S.JOBS_SCHEMA,
     "legs": S.LEGS_SCHEMA,
     "accepted_lines": ACCEPTED_SCHEMA,
     "rejected_lines": REJECTED_SCHEMA,
     "runs": RUNS_SCHEMA,
+    "loaded_files": FILES_SCHEMA,
 }
 PARTITIONS = {"rejected_lines": ["error_type"]}
 _BATCH_ID = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_.-]*$")
@@ -99,7 +107,8 @@ class TripStore:
             paths = {b: p for b, p in paths.items() if b in set(batches)}
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*sorted(paths.values()))
+        reader = self.spark.read.schema(schema).option("basePath", self._table_dir(table))
+        df = reader.parquet(*sorted(paths.values()))
         return df.select(*schema.fieldNames())
 
     def write_batch(self, table: str, batch: str, df: DataFrame) -> bool:

@@ -3,7 +3,9 @@
 import json
 import os
 
-from legwork.plans.ingest import StopAfter, ingest_batch
+import pytest
+
+from legwork.plans.ingest import StopAfter, ingest_batch, ingest_folder
 from legwork.sources.landing import read_lines
 from legwork.sources.store import TripStore
 from legwork.streaming.ingest_stream import ingest_stream
@@ -60,7 +62,7 @@ def test_batch_loads_once_and_replays_cleanly(spark, scratch):
     write(land, "t1.txt", [line("A", 3), line("A", 3), line("B", 1, start_state="UNLOADED"), "{bad", line("A", 2)])
     write(land, "t2.txt", [line("C", 12), line("A", 5)], final_newline=False)
     store = TripStore(spark, os.path.join(scratch, "store"))
-    first = ingest_batch(read_lines(spark, land), store)
+    first = ingest_batch(read_lines(spark, land), store, "land")
     verdicts = rows(first, "source_file", "error_type", "accepted", "loaded")
     assert ("t1.txt", "syntax", False, False) in verdicts
     assert ("t1.txt", "loading", True, True) in verdicts
@@ -73,7 +75,7 @@ def test_batch_loads_once_and_replays_cleanly(spark, scratch):
     assert store.read("accepted_lines").count() == 6
     assert rows(store.read("rejected_lines"), "error_type") == [("syntax",)]
 
-    again = ingest_batch(read_lines(spark, land), store)
+    again = ingest_batch(read_lines(spark, land), store, "land")
     assert again.filter("loaded").count() == 0
     assert again.count() == first.count()
     assert store.read("jobs").count() == 3 and store.read("legs").count() == 16
@@ -84,9 +86,9 @@ def test_first_load_wins_and_stores_check_themselves(spark, scratch):
     store = TripStore(spark, os.path.join(scratch, "store"))
     land1, land2 = os.path.join(scratch, "in1"), os.path.join(scratch, "in2")
     write(land1, "t1.txt", [line("A", 1)])
-    ingest_batch(read_lines(spark, land1), store)
+    ingest_batch(read_lines(spark, land1), store, "land1")
     write(land2, "t2.txt", [line("A", 4), line("B", 2)])
-    ingest_batch(read_lines(spark, land2), store)
+    ingest_batch(read_lines(spark, land2), store, "land2")
     assert store.read("legs").filter("job_id = 'A'").count() == 1
     assert store.read("legs").filter("job_id = 'B'").count() == 2
 
@@ -95,15 +97,15 @@ def test_replay_after_failure_matches_clean_run(spark, scratch):
     land = os.path.join(scratch, "in")
     write(land, "t1.txt", [line("A", 2), line("B", 3), line("B", 3)])
     clean = TripStore(spark, os.path.join(scratch, "clean"))
-    ingest_batch(read_lines(spark, land), clean)
+    ingest_batch(read_lines(spark, land), clean, "land")
     failed = TripStore(spark, os.path.join(scratch, "failed"))
     try:
-        ingest_batch(read_lines(spark, land), failed, stop_after="jobs")
+        ingest_batch(read_lines(spark, land), failed, "land", stop_after="jobs")
         raise AssertionError("expected a stop")
     except StopAfter:
         pass
     assert failed.read("legs").count() == 0
-    ingest_batch(read_lines(spark, land), failed)
+    ingest_batch(read_lines(spark, land), failed, "land")
     for table in ["jobs", "legs", "accepted_lines", "rejected_lines"]:
         cols = failed.read(table).columns
         assert rows(failed.read(table), *cols) == rows(clean.read(table), *cols), table
@@ -111,7 +113,7 @@ def test_replay_after_failure_matches_clean_run(spark, scratch):
 
 def test_empty_folder_changes_nothing(spark, scratch):
     store = TripStore(spark, os.path.join(scratch, "store"))
-    out = ingest_batch(read_lines(spark, os.path.join(scratch, "nothing")), store)
+    out = ingest_batch(read_lines(spark, os.path.join(scratch, "nothing")), store, "nothing")
     assert out.count() == 0
     assert store.committed("jobs") == {}
 
@@ -130,7 +132,7 @@ def test_stream_restart_equals_batch(spark, scratch):
     ingest_stream(spark, land, store, ckpt, max_files_per_trigger=1).awaitTermination()
 
     batch = TripStore(spark, os.path.join(scratch, "batch"))
-    ingest_batch(read_lines(spark, land), batch)
+    ingest_batch(read_lines(spark, land), batch, "land")
     for table in ["jobs", "legs", "accepted_lines"]:
         cols = store.read(table).columns
         assert rows(store.read(table), *cols) == rows(batch.read(table), *cols), table
@@ -141,7 +143,7 @@ def test_all_bad_batch_loads_nothing(spark, scratch):
     land = os.path.join(scratch, "in")
     write(land, "t1.txt", ["{", "[1]", line("A", 2, start_time="2024-01-05T10:00:00")])
     store = TripStore(spark, os.path.join(scratch, "store"))
-    out = ingest_batch(read_lines(spark, land), store)
+    out = ingest_batch(read_lines(spark, land), store, "land")
     assert out.filter("accepted").count() == 0 and out.count() == 3
     assert store.read("jobs").count() == 0 and store.read("legs").count() == 0
     assert rows(store.read("rejected_lines"), "error_type") == [("schema",), ("syntax",), ("timings",)]
@@ -165,7 +167,58 @@ def test_stream_crash_inside_a_micro_batch_then_restart(spark, scratch):
     ingest_stream(spark, land, store, ckpt, max_files_per_trigger=1).awaitTermination()
 
     batch = TripStore(spark, os.path.join(scratch, "batch"))
-    ingest_batch(read_lines(spark, land), batch)
+    ingest_batch(read_lines(spark, land), batch, "land")
     for table in ["jobs", "legs", "accepted_lines", "rejected_lines"]:
         cols = store.read(table).columns
         assert rows(store.read(table), *cols) == rows(batch.read(table), *cols), table
+
+
+def test_folder_loads_only_new_files(spark, scratch):
+    land = os.path.join(scratch, "in")
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    write(land, "t.txt", [line("A", 1), "{bad", "[1]"])
+    assert [v.count() for v in ingest_folder(spark, land, store)] == [3]
+    assert ingest_folder(spark, land, store) == []
+    # The same name with other content is a new file.
+    write(land, "t.txt", [line("B", 1), line("C", 2), "{worse", "[2]"])
+    write(land, "u.txt", [line("D", 1)])
+    assert [v.count() for v in ingest_folder(spark, land, store)] == [5]
+    assert rows(store.read("jobs"), "job_id") == [("A",), ("B",), ("C",), ("D",)]
+    assert store.read("accepted_lines").count() == 4
+    # Two batches with two kinds of reject each are readable together.
+    assert rows(store.read("rejected_lines"), "error_type") == [("schema",), ("schema",), ("syntax",), ("syntax",)]
+
+
+def test_finished_batch_writes_nothing_again(spark, scratch):
+    land = os.path.join(scratch, "in")
+    write(land, "t.txt", [line("A", 1), "{bad"])
+    root = os.path.join(scratch, "store")
+    store = TripStore(spark, root)
+    ingest_batch(read_lines(spark, land), store, "one").count()
+    files = sorted(os.path.join(d, f) for d, _, names in os.walk(root) for f in names)
+    again = ingest_batch(read_lines(spark, land), store, "one")
+    assert again.count() == 2 and again.filter("loaded").count() == 0
+    assert files == sorted(os.path.join(d, f) for d, _, names in os.walk(root) for f in names)
+
+
+def test_stream_takes_old_files_and_new_checkpoints(spark, scratch):
+    land, root = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    store = TripStore(spark, root)
+    write(land, "new.txt", [line("A", 1)])
+    ingest_stream(spark, land, store, os.path.join(scratch, "c1")).awaitTermination()
+    write(land, "old.txt", [line("B", 1)])
+    month_ago = os.path.getmtime(os.path.join(land, "new.txt")) - 30 * 86400
+    os.utime(os.path.join(land, "old.txt"), (month_ago, month_ago))
+    ingest_stream(spark, land, store, os.path.join(scratch, "c1")).awaitTermination()
+    assert rows(store.read("jobs"), "job_id") == [("A",), ("B",)]
+    # A fresh checkpoint at a path used before starts its own batches.
+    os.rename(os.path.join(scratch, "c1"), os.path.join(scratch, "c0"))
+    write(land, "more.txt", [line("C", 1)])
+    ingest_stream(spark, land, store, os.path.join(scratch, "c1")).awaitTermination()
+    assert rows(store.read("jobs"), "job_id") == [("A",), ("B",), ("C",)]
+
+
+def test_hidden_names_raise(spark, scratch):
+    write(scratch, "_a.txt", ["x"])
+    with pytest.raises(ValueError, match="_a.txt"):
+        read_lines(spark, scratch)

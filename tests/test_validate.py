@@ -189,3 +189,11 @@ def test_verdicts_ignore_key_order_and_spacing(spark, data_dir):
         a = {r.source_file: r.error_type for r in V.classify(spark.createDataFrame(originals, schema), rules).collect()}
         b = {r.source_file: r.error_type for r in V.classify(spark.createDataFrame(variants, schema), rules).collect()}
         assert a == b
+
+
+@pytest.mark.parametrize("repeats, expected", [(3_000, "schema"), (200_000, "syntax")])
+def test_very_long_stop_key_gets_a_verdict(spark, repeats, expected):
+    # A made-up line whose one key repeats a stop name; the parser itself refuses names over 50,000 characters.
+    lines = spark.createDataFrame([("t.txt", '{"%s": 1}' % ("leg_1" * repeats))], "source_file string, raw string")
+    for rules in (V.LENIENT, V.STRICT):
+        assert [r.error_type for r in V.classify(lines, rules).collect()] == [expected]
