@@ -11,7 +11,7 @@ apart no more lines than that many words can fill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.llm.frames import settled, words
@@ -61,23 +61,28 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id, text_hash`` and ``lines``, the places of the lines to delete, for each text with a later copy.
 
     A line goes if it lies in a run of whole lines with at least ``min_words`` words that is also found earlier, in a text with
-    a smaller ``doc_id`` or further up in its own. Runs longer than that are covered by their parts. Rows equal in both
+    a smaller ``doc_id`` or further up in its own. Rows equal in both
     ``doc_id`` and text count as one text. Blank lines neither count nor end a run.
     """
     rows, levels = _ranked(_stretches(_lines(docs), min_words), min_words)
     ranks = [f"r{k}" for k in range(levels)]
-    # The shortest prefix with enough words starts an interval. Its lines are two overlapping powers of two.
+    # An interval begins where a prefix has enough words. A repeated run is covered by its shortest parts with enough
+    # words: those that lose too much without their last line, and those that do without their first.
     reach = Window.partitionBy(*DOC, "run").orderBy("i").rowsBetween(0, min_words - 1)
     rows = rows.withColumn("_next", F.collect_list(F.struct("n", "line", F.array(*ranks).alias("r"))).over(reach))
-    upto = F.aggregate(
-        "_next",
-        F.struct(F.lit(0).alias("lines"), F.lit(0).cast("long").alias("words")),
-        lambda a, x: F.when(a["words"] >= min_words, a).otherwise(
-            F.struct((a["lines"] + 1).alias("lines"), (a["words"] + x["n"]).alias("words"))
-        ),
+
+    def longer(a: Column, x: Column) -> Column:
+        words = a["words"] + x["n"]
+        shortest = (a["words"] < min_words) | (words - F.col("n") < min_words)
+        found = F.when((words >= min_words) & shortest, F.array(a["lines"] + 1)).otherwise(F.array().cast("array<int>"))
+        return F.struct((a["lines"] + 1).alias("lines"), words.alias("words"), F.concat(a["found"], found).alias("found"))
+
+    start = F.struct(
+        F.lit(0).alias("lines"), F.lit(0).cast("long").alias("words"), F.array().cast("array<int>").alias("found")
     )
-    rows = rows.withColumn("_upto", upto).filter(F.col("_upto.words") >= min_words)
-    rows = rows.withColumn("length", F.col("_upto.lines")).withColumn("_k", F.floor(F.log2("length")).cast("int"))
+    rows = rows.select("*", F.explode(F.aggregate("_next", start, longer, lambda a: a["found"])).alias("length"))
+    rows = rows.withColumn("_k", F.floor(F.log2("length")).cast("int"))
+    # The lines of a part are two overlapping powers of two.
     head = F.get(F.array(*ranks), F.col("_k"))
     tail = F.get(F.get("_next", F.col("length") - F.pow(F.lit(2), F.col("_k")).cast("int"))["r"], F.col("_k"))
     span = F.transform(F.slice("_next", F.lit(1), F.col("length")), lambda x: x["line"])
