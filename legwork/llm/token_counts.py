@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = "▁"
+AT_ONCE = 64
 
 
 class TokenCounter:
@@ -34,8 +35,13 @@ class TokenCounter:
     def counts(self, texts: list[bytes]) -> list[int]:
         """The number of tokens of each text, given in UTF-8."""
         short = [t if len(t) <= self.chunk or not self.splits_at_blanks else b"" for t in texts]
-        encoded = self.encoder.encode(short, num_threads=1) if texts else []
-        return [len(ids) if s or not t else self._spliced(t) for t, s, ids in zip(texts, short, encoded)]
+        counts = []
+        # Few texts at a time, as all of their token ids are held at once.
+        for i in range(0, len(texts), AT_ONCE):
+            encoded = self.encoder.encode(short[i : i + AT_ONCE], num_threads=1)
+            part = zip(texts[i : i + AT_ONCE], short[i : i + AT_ONCE], encoded)
+            counts += [len(ids) if s or not t else self._spliced(t) for t, s, ids in part]
+        return counts
 
     @staticmethod
     def _character(text: bytes, at: int) -> int:
