@@ -8,34 +8,40 @@ from pyspark.sql import functions as F
 from legwork.llm.frames import settled
 
 
-def _lowest_neighbour(edges: DataFrame) -> DataFrame:
-    """Per ``a``, the smallest ``b``; settled, so that a join against it can split a hub's rows."""
-    return settled(edges.groupBy("a").agg(F.min("b").alias("low")))
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``low``, the smallest ``b`` of their ``a``.
+
+    The minimum is grouped by the complement of ``a``. The join then deals both sides anew, and Spark can
+    split the rows of a hub over tasks; it could not if the grouping had already placed them.
+    """
+    low = edges.groupBy(F.bitwise_not("a").alias("k")).agg(F.min("b").alias("low"))
+    return edges.join(low.select(F.bitwise_not("k").alias("a"), "low"), "a")
+
+
+def _only_stars(down: DataFrame) -> bool:
+    """Whether each node of ``down`` that has a smaller neighbour has no other neighbour."""
+    ends = F.array(*(F.struct(F.col(end).alias("node"), F.lit(up).alias("up")) for end, up in (("a", 1), ("b", 0))))
+    nodes = down.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("up"), F.count("up").alias("n"))
+    return nodes.filter("up > 0 and n > 1").count() == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Map each node of an undirected graph to the smallest node of its component.
 
-    ``edges`` has two long columns ``a`` and ``b``. The result has one row ``node, root`` for
+    ``edges`` has two long columns ``a`` and ``b``; pairs may repeat. The result has one row ``node, root`` for
     each node that isn't itself the smallest of its component. Edges are rewired, round by
     round, to each node's smallest neighbour until every component is a star around its
     smallest node; the number of rounds grows with the logarithm of the longest path. Each
     round is settled in the checkpoint folder. An empty graph gives no rows.
     """
-    down = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    down = settled(down)
-    mark = None
-    while True:
-        now = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark or not now[0]:
-            return down.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        mark = now
+    down = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    down = settled(down.distinct())
+    while not _only_stars(down):
         # Every larger neighbour of a node moves to the smallest neighbour of that node, itself included.
-        both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = _lowest_neighbour(both)
-        down = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        down = settled(down.distinct())
+        both = down.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        moved = _with_lowest(both).filter("b > a")
+        down = moved.select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
         # Every smaller neighbour of a node, and the node, move to the smallest of them.
-        low = _lowest_neighbour(down)
-        moved = down.join(low, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        down = settled(moved.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
+        ends = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
+        down = settled(_with_lowest(down).select(ends.alias("a"), F.col("low").alias("b")).distinct())
+    return down.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.llm.components import components
@@ -99,13 +99,13 @@ def _neighbourhood_links(fps: DataFrame) -> DataFrame:
     fingerprint therefore meets the others at the 65 values around it; the work per fingerprint is fixed.
     """
     around = F.array(F.col("fp"), *(F.col("fp").bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), b)) for b in range(BITS)))
-    spread = fps.select("fp", F.explode(around).alias("near"))
-    lowest = spread.groupBy("near").agg(F.min("fp").alias("a"), F.max("fp").alias("top")).filter("a <> top")
-    return spread.join(lowest.select("near", "a"), "near").filter("fp <> a").select("a", F.col("fp").alias("b")).distinct()
+    lowest = F.min("fp").over(Window.partitionBy("near"))
+    met = fps.select("fp", F.explode(around).alias("near")).select(lowest.alias("a"), F.col("fp").alias("b"))
+    return met.filter("a <> b")
 
 
 def links(fps: DataFrame, distance: int = 2) -> DataFrame:
-    """Pairs ``a, b`` of different fingerprints that connect all those at ``distance`` or fewer bits.
+    """Pairs ``a, b`` of different fingerprints that connect all those at ``distance`` or fewer bits; pairs may repeat.
 
     ``fps`` has one distinct long column ``fp`` and should be settled. Keys with few
     fingerprints compare them pair by pair. Where over ``CROWDED`` share a key, as the variants of a
@@ -115,16 +115,16 @@ def links(fps: DataFrame, distance: int = 2) -> DataFrame:
     chains = _chains(fps, distance)
     sizes = settled(chains.groupBy("start", "key").count().filter("count > 1"))
     limit = CROWDED if distance == 2 else 1 << 62
-    shared = chains.join(sizes.filter(F.col("count") <= limit).select("start", "key"), ["start", "key"])
-    shared = settled(shared)
-    x, y = shared.alias("x"), shared.alias("y")
+    shared = settled(chains.join(sizes, ["start", "key"]))
+    few = shared.filter(F.col("count") <= limit)
+    x, y = few.alias("x"), few.alias("y")
     same_chain = (F.col("x.start") == F.col("y.start")) & (F.col("x.key") == F.col("y.key"))
     pairs = x.join(y, same_chain & (F.col("x.fp") < F.col("y.fp")) & _within_budgets(distance))
     pairs = pairs.select(F.col("x.fp").alias("a"), F.col("y.fp").alias("b"))
     if distance != 2:
-        return pairs.distinct()
-    crowded = chains.join(sizes.filter(F.col("count") > limit).select("start", "key"), ["start", "key"]).select("fp")
-    return pairs.unionByName(_neighbourhood_links(crowded.distinct())).distinct()
+        return pairs
+    crowded = shared.filter(F.col("count") > limit).select("fp").distinct()
+    return pairs.unionByName(_neighbourhood_links(crowded))
 
 
 def near_duplicates(
