@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from legwork.functions.times import day_start, hour_start
 from legwork.operators import medians
 from legwork.operators.segments import (
-    segment_kmh,
     segment_speeds,
     speeding_segments_kmh,
     stop_dwell,
@@ -174,7 +173,8 @@ def speed_median(jobs: DataFrame, legs: DataFrame, approximate: bool = False) ->
     speeds = segment_speeds(jobs, legs).select("driver_id", "speed")
     if approximate:
         return medians.approx_median(speeds, "driver_id", "speed", "median_speed")
-    drivers = speeds.select("driver_id").distinct()
+    # A trip has segments exactly if it has a stop.
+    drivers = jobs.join(legs.select("job_id"), "job_id", "left_semi").select("driver_id").distinct()
     exact = medians.exact_median(speeds, "driver_id", "speed", "median_speed")
     return drivers.join(exact, "driver_id", "left")
 
@@ -185,14 +185,10 @@ def driver_scorecard(jobs: DataFrame, legs: DataFrame, limit_kmh: float = 80.0)
     stops = stop_dwell(jobs, legs).groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("stop_count"), F.avg("dwell_s").alias("avg_dwell_s")
     )
-    speed = segment_speeds(jobs, legs).groupBy("driver_id").agg(F.avg("speed").alias("avg_speed"))
-    fast = (
-        segment_kmh(jobs, legs)
-        .filter(F.col("kmh") > F.lit(float(limit_kmh)))
-        .groupBy("driver_id")
-        .agg(F.count(F.lit(1)).alias("fast_segments"))
+    driving = segment_speeds(jobs, legs, with_kmh=True).groupBy("driver_id").agg(
+        F.avg("speed").alias("avg_speed"), F.count_if(F.col("kmh") > F.lit(float(limit_kmh))).alias("fast_segments")
     )
-    card = trips.join(stops, "driver_id", "left").join(speed, "driver_id", "left").join(fast, "driver_id", "left")
+    card = trips.join(stops, "driver_id", "left").join(driving, "driver_id", "left")
     return card.select(
         "driver_id",
         "job_count",
@@ -212,17 +208,14 @@ def driver_daily_activity(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     """
     day = F.to_date("start_time").alias("sdate")
     trips = jobs.groupBy("driver_id", day).agg(F.count(F.lit(1)).alias("trips"))
-    dated = jobs.select("job_id", F.to_date("start_time").alias("sdate"))
     stops = (
-        stop_dwell(jobs, legs)
-        .join(dated, "job_id")
-        .groupBy("driver_id", "sdate")
+        stop_dwell(jobs, legs, keep_start=True)
+        .groupBy("driver_id", day)
         .agg(F.count(F.lit(1)).alias("stops"), F.avg("dwell_s").alias("avg_dwell_s"))
     )
     driving = (
-        segment_speeds(jobs, legs)
-        .join(dated, "job_id")
-        .groupBy("driver_id", "sdate")
+        segment_speeds(jobs, legs, keep_start=True)
+        .groupBy("driver_id", day)
         .agg(F.sum("hours").cast("double").alias("driving_hours"))
     )
     out = trips.join(stops, ["driver_id", "sdate"], "left").join(driving, ["driver_id", "sdate"], "left")

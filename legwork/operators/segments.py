@@ -36,10 +36,13 @@ def stops_with_jobs(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     return s.join(j, "job_id", "inner")
 
 
-def stop_dwell(jobs: DataFrame, legs: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """Time spent at each stored stop, in seconds, with the trip's driver."""
+def stop_dwell(jobs: DataFrame, legs: DataFrame, keep_arrival: bool = False, keep_start: bool = False) -> DataFrame:
+    """Time spent at each stored stop, in seconds, with the trip's driver.
+
+    ``keep_arrival`` adds the stop's ``arrive_time``, ``keep_start`` the trip's ``start_time``.
+    """
     joined = legs.select("leg_id", "job_id", "leg", "arrive_time", "leave_time").join(
-        jobs.select("job_id", "driver_id"), "job_id", "inner"
+        jobs.select("job_id", "driver_id", "start_time"), "job_id", "inner"
     )
     cols = [
         "leg_id",
@@ -50,6 +53,8 @@ def stop_dwell(jobs: DataFrame, legs: DataFrame, keep_arrival: bool = False) ->
     ]
     if keep_arrival:
         cols.append("arrive_time")
+    if keep_start:
+        cols.append("start_time")
     return joined.select(*cols)
 
 
@@ -65,8 +70,12 @@ def _segment(end_leg: Column, fx: Column, fy: Column, tx: Column, ty: Column, de
     )
 
 
-def segment_endpoints(jobs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Every segment with both end points and its departure and arrival times."""
+def segment_endpoints(jobs: DataFrame, legs: DataFrame, keep_start: bool = False) -> DataFrame:
+    """Every segment with both end points and its departure and arrival times.
+
+    ``keep_start`` adds the trip's ``start_time``.
+    """
+    trip = ["job_id", "driver_id", *(["start_time"] if keep_start else [])]
     stops = stops_with_jobs(jobs, legs)
     w = Window.partitionBy("job_id").orderBy("leg")
     stops = stops.select(
@@ -97,7 +106,7 @@ def segment_endpoints(jobs: DataFrame, legs: DataFrame) -> DataFrame:
         F.col("end_time"),
     )
     segs = F.when(F.col("_last"), F.array(into_stop, closing)).otherwise(F.array(into_stop))
-    return stops.select("job_id", "driver_id", F.inline(segs)).select(
+    return stops.select(*trip, F.inline(segs)).select(
         "job_id",
         "end_leg_id",
         "driver_id",
@@ -107,6 +116,7 @@ def segment_endpoints(jobs: DataFrame, legs: DataFrame) -> DataFrame:
         "to_y",
         "depart_time",
         "arrive_time",
+        *trip[2:],
     )
 
 
@@ -122,13 +132,17 @@ def segments(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def segment_speeds(jobs: DataFrame, legs: DataFrame, keep_departure: bool = False) -> DataFrame:
+def segment_speeds(
+    jobs: DataFrame, legs: DataFrame, keep_departure: bool = False, keep_start: bool = False, with_kmh: bool = False
+) -> DataFrame:
     """Speed of every segment in coordinate units per hour, seconds dropped.
 
     ``hours`` counts whole minutes, truncated toward zero, over 60; a drive
-    under one minute has 0 hours and a null speed.
+    under one minute has 0 hours and a null speed. ``keep_departure`` and ``keep_start`` add the
+    ``depart_time`` of the segment and the ``start_time`` of its trip, ``with_kmh`` the great-circle speed, null
+    unless ``hours`` is positive.
     """
-    e = segment_endpoints(jobs, legs)
+    e = segment_endpoints(jobs, legs, keep_start)
     hours = whole_minute_hours(F.col("depart_time"), F.col("arrive_time"))
     dist = euclidean(F.col("from_x"), F.col("from_y"), F.col("to_x"), F.col("to_y"))
     cols = [
@@ -140,19 +154,18 @@ def segment_speeds(jobs: DataFrame, legs: DataFrame, keep_departure: bool = Fals
     ]
     if keep_departure:
         cols.append("depart_time")
+    if keep_start:
+        cols.append("start_time")
+    if with_kmh:
+        km = haversine_km(F.col("from_x"), F.col("from_y"), F.col("to_x"), F.col("to_y"))
+        cols.append(F.when(hours > 0, km / hours).alias("kmh"))
     return e.select(*cols)
 
 
 def segment_kmh(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     """Great-circle speed in km/h of every segment with positive whole-minute hours."""
-    e = segment_endpoints(jobs, legs)
-    hours = whole_minute_hours(F.col("depart_time"), F.col("arrive_time"))
-    km = haversine_km(F.col("from_x"), F.col("from_y"), F.col("to_x"), F.col("to_y"))
-    return (
-        e.select("job_id", "end_leg_id", "driver_id", hours.alias("_hours"), km.alias("_km"))
-        .filter(F.col("_hours") > 0)
-        .select("job_id", "end_leg_id", "driver_id", (F.col("_km") / F.col("_hours")).alias("kmh"))
-    )
+    speeds = segment_speeds(jobs, legs, with_kmh=True)
+    return speeds.filter("hours > 0").select("job_id", "end_leg_id", "driver_id", "kmh")
 
 
 def speeding_segments_kmh(jobs: DataFrame, legs: DataFrame, limit_kmh: float = KMH_LIMIT) -> DataFrame:

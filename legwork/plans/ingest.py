@@ -166,17 +166,16 @@ def batch_verdicts(store: TripStore, batch_id: str, decisions: DataFrame) -> Dat
     job's ``jobs`` row. Reading the written archives keeps the result fixed
     after the store changes, and avoids parsing the lines again.
     """
-    good = store.read("accepted_lines", [batch_id]).select(
-        "source_file", "raw", "error_type", F.lit(True).alias("accepted")
+    loaded = decisions.filter("loads_job").select("source_file", "raw", F.lit(True).alias("_loaded"))
+    good = store.read("accepted_lines", [batch_id]).join(loaded, ["source_file", "raw"], "left")
+    good = good.select(
+        "source_file", "raw", "error_type", F.lit(True).alias("accepted"), F.coalesce("_loaded", F.lit(False)).alias("loaded")
     )
+    # Rejected lines, among them the many blank ones, are never loaded and need no join.
     bad = store.read("rejected_lines", [batch_id]).select(
-        "source_file", "raw", "error_type", F.lit(False).alias("accepted")
-    )
-    loaded = decisions.filter("loads_job").select("source_file", "raw", F.lit(True).alias("_loaded"))
-    out = good.unionByName(bad).join(loaded, ["source_file", "raw"], "left")
-    return out.select(
-        "source_file", "raw", "error_type", "accepted", F.coalesce("_loaded", F.lit(False)).alias("loaded")
+        "source_file", "raw", "error_type", F.lit(False).alias("accepted"), F.lit(False).alias("loaded")
     )
+    return good.unionByName(bad)
 
 
 def ingest_by_day(trip_lines: DataFrame, store: TripStore, rules: str = LENIENT) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork import schemas as S
-from legwork.operators import audits, flatten, reports, segments as seg, validate as V
+from legwork.operators import audits, fleet, flatten, reports, segments as seg, validate as V
 from legwork.session import configure
 from legwork.sources.landing import scan_lines as _scan
 
@@ -269,6 +269,21 @@ def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.driver_scorecard(*_stored(spark, folder))
 
 
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and drivers on the road in each dated hour, to plan fleet capacity."""
+    return fleet.trips_under_way(table(spark, folder, "jobs"))
+
+
+def driver_work_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken periods of each driver on a trip, to review working time and double bookings."""
+    return fleet.driver_work_periods(table(spark, folder, "jobs"))
+
+
+def route_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual duration of a trip between each pair of start and end points."""
+    return fleet.route_times(*_stored(spark, folder))
+
+
 def negative_durations(spark: SparkSession, folder: str) -> DataFrame:
     return seg.negative_durations(*_stored(spark, folder))
 

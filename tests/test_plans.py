@@ -23,6 +23,13 @@ def test_segments_have_no_global_sort(spark, data_dir):
     assert "rangepartitioning" not in plan.lower()
 
 
+def test_driver_reports_derive_the_segments_once(spark, data_dir):
+    for name in ["driver_scorecard", "driver_daily_activity"]:
+        assert _plan(getattr(Q, name)(spark, data_dir)).count("Window [") == 1, name
+    # The speeds were ranked before; what is left to do needs no segments.
+    assert "lag(" not in _plan(Q.speed_median(spark, data_dir))
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(Q.jobs_per_day_7d(spark, data_dir))
     assert "ReadSchema: struct<start_time:timestamp_ntz>" in plan

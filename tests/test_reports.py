@@ -17,7 +17,7 @@ SQL_QUERIES = [
     "negative_durations", "peak_hour_of_day", "peak_hours_30d", "peak_hours_7d", "scan_lines",
     "segment_endpoints", "segment_speeds", "segments", "speed_best", "speed_daily_best", "speed_daily_worst",
     "speed_median", "speed_worst", "speeding_drivers", "speeding_segments", "speeding_segments_kmh",
-    "stop_dwell", "total_travel_hours",
+    "stop_dwell", "total_travel_hours", "trips_under_way", "driver_work_periods", "route_times",
 ]
 
 
