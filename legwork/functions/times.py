@@ -64,7 +64,7 @@ def parse_time(text: Column) -> Column:
     )
 
 
-def _microseconds(start: Column, end: Column) -> Column:
+def microseconds_between(start: Column, end: Column) -> Column:
     """``end - start`` of two wall-clock times as a long.
 
     The times are subtracted as they are. ``timestamp_diff`` would read them in the session's time zone first,
@@ -75,12 +75,12 @@ def _microseconds(start: Column, end: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as a double, microseconds kept."""
-    return _microseconds(start, end) / F.lit(1e6)
+    return microseconds_between(start, end) / F.lit(1e6)
 
 
 def whole_minute_hours(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, truncated toward zero, divided by 60."""
-    micros = _microseconds(start, end)
+    micros = microseconds_between(start, end)
     return (micros - micros % 60_000_000) / F.lit(3.6e9)
 
 

@@ -72,21 +72,13 @@ def ingest_folder(spark: SparkSession, folder: str, store: TripStore, rules: str
     return verdicts
 
 
-# Batch job ids up to this count are broadcast when narrowing the store.
-BROADCAST_KEYS = 1_000_000
-
-
-def _load_decisions(winners: DataFrame, store: TripStore, n_winners: int) -> DataFrame:
+def _load_decisions(winners: DataFrame, store: TripStore) -> DataFrame:
     """Mark each winner with whether its job id is new to ``jobs`` and to ``legs``.
 
-    The stored keys are narrowed to this batch's job ids with a semi join. The
-    batch's keys are broadcast when their counted number is small, so the
-    store is scanned once per table and never shuffled; larger batches fall
-    back to a shuffle join on ``job_id``.
+    The stored keys are first narrowed to this batch's job ids. Spark sends those ids to every task where their
+    measured size is small, so that the store is scanned but not shuffled, and shuffles both sides otherwise.
     """
     keys = winners.select("job_id")
-    if n_winners <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
 
     def present(table: str, flag: str) -> DataFrame:
         stored = store.read(table).select("job_id")
@@ -96,7 +88,7 @@ def _load_decisions(winners: DataFrame, store: TripStore, n_winners: int) -> Dat
     return out.select(
         "job_id",
         "source_file",
-        "raw",
+        F.md5("raw").alias("raw_md5"),
         F.col("_in_jobs").isNull().alias("loads_job"),
         F.col("_in_legs").isNull().alias("loads_legs"),
     )
@@ -140,20 +132,20 @@ def ingest_batch(
         winners = dedup_winners(good).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             run_id = f"{batch_id}.{time.time_ns():020d}"
-            store.write_batch("runs", run_id, _load_decisions(winners, store, winners.count()))
+            store.write_batch("runs", run_id, _load_decisions(winners, store))
+            decisions = store.read("runs", [run_id])
+            loads = decisions.filter("loads_job or loads_legs").select("job_id", "loads_job", "loads_legs")
+            parsed = parse_lines(winners.join(loads, "job_id").drop("job_id"), rules=NO_RULES)
+            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                store.write_batch("jobs", batch_id, to_jobs(parsed.filter("loads_job")).select(*S.JOBS_COLUMNS))
+                if stop_after == "jobs":
+                    raise StopAfter("stopped after writing jobs")
+                store.write_batch("legs", batch_id, to_legs(parsed.filter("loads_legs")).select(*S.LEGS_COLUMNS))
+            finally:
+                parsed.unpersist()
         finally:
             winners.unpersist()
-        decisions = store.read("runs", [run_id])
-
-        parsed = parse_lines(decisions.select("source_file", "raw", "loads_job", "loads_legs"), rules=NO_RULES)
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write_batch("jobs", batch_id, to_jobs(parsed.filter("loads_job")).select(*S.JOBS_COLUMNS))
-            if stop_after == "jobs":
-                raise StopAfter("stopped after writing jobs")
-            store.write_batch("legs", batch_id, to_legs(parsed.filter("loads_legs")).select(*S.LEGS_COLUMNS))
-        finally:
-            parsed.unpersist()
     finally:
         classified.unpersist()
     return batch_verdicts(store, batch_id, decisions)
@@ -166,8 +158,9 @@ def batch_verdicts(store: TripStore, batch_id: str, decisions: DataFrame) -> Dat
     job's ``jobs`` row. Reading the written archives keeps the result fixed
     after the store changes, and avoids parsing the lines again.
     """
-    loaded = decisions.filter("loads_job").select("source_file", "raw", F.lit(True).alias("_loaded"))
-    good = store.read("accepted_lines", [batch_id]).join(loaded, ["source_file", "raw"], "left")
+    loaded = decisions.filter("loads_job").select("source_file", "raw_md5", F.lit(True).alias("_loaded"))
+    good = store.read("accepted_lines", [batch_id]).withColumn("raw_md5", F.md5("raw"))
+    good = good.join(loaded, ["source_file", "raw_md5"], "left")
     good = good.select(
         "source_file", "raw", "error_type", F.lit(True).alias("accepted"), F.coalesce("_loaded", F.lit(False)).alias("loaded")
     )

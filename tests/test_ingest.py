@@ -5,9 +5,11 @@ import os
 
 import pytest
 
+from legwork.plans.daily_totals import daily_totals, refresh_daily_totals
 from legwork.plans.ingest import StopAfter, ingest_batch, ingest_folder
+from legwork.plans.quarantine import release_quarantine
 from legwork.sources.landing import read_lines
-from legwork.sources.store import TripStore
+from legwork.sources.store import TripStore, batches_to_merge
 from legwork.streaming.ingest_stream import ingest_stream
 
 
@@ -222,3 +224,72 @@ def test_hidden_names_raise(spark, scratch):
     write(scratch, "_a.txt", ["x"])
     with pytest.raises(ValueError, match="_a.txt"):
         read_lines(spark, scratch)
+
+
+def test_merged_batches_keep_their_rows(spark, scratch):
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    for name, texts in {"one": [line("A", 1), "{bad", "[1]"], "two": [line("B", 2), line("A", 3), "{bad"]}.items():
+        write(os.path.join(scratch, name), "t.txt", texts)
+        ingest_batch(read_lines(spark, os.path.join(scratch, name)), store, name)
+    tables = ["jobs", "legs", "accepted_lines", "rejected_lines"]
+    before = {t: rows(store.read(t), *store.read(t).columns) for t in tables}
+    # A merge that stopped before its rows were written changes nothing.
+    store.start_replacement("legs", "merged", ["one", "two"])
+    assert rows(store.read("legs"), *store.read("legs").columns) == before["legs"]
+    assert all(store.merge_batches(t) for t in tables)
+    assert not any(store.merge_batches(t) for t in tables)
+    for t in tables:
+        assert len(store.current(t)) == 1 and sorted(store.committed(t)) == ["one", "two"]
+        assert rows(store.read(t), *store.read(t).columns) == before[t], t
+    assert ingest_batch(read_lines(spark, os.path.join(scratch, "one")), store, "one").filter("loaded").count() == 0
+    assert rows(store.read("legs"), *store.read("legs").columns) == before["legs"]
+
+
+def test_few_batches_stay_after_many_small_ones():
+    sizes, rewritten = {}, 0
+    for i in range(1000):
+        sizes[f"b{i}"] = 10
+        if taken := batches_to_merge(sizes, file_bytes=100):
+            total = sum(sizes.pop(b) for b in taken)
+            rewritten += total
+            sizes[f"m{i}"] = total
+        assert len(sizes) <= 20
+    assert sum(sizes.values()) == 10_000
+    assert rewritten <= 20 * 10_000
+
+
+def test_quarantine_releases_what_laxer_rules_accept(spark, scratch):
+    land = os.path.join(scratch, "in")
+    # Numeric text is a coordinate under the lenient rules only.
+    lax = line("B", 2, start_coordinate=["0", 0])
+    write(land, "t.txt", [line("A", 1), lax, lax, "{bad"])
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    ingest_batch(read_lines(spark, land), store, "strict", "strict")
+    assert rows(store.read("jobs"), "job_id") == [("A",)]
+    out = release_quarantine(store)
+    assert rows(out, "strict_error_type", "error_type", "released", "loaded") == [
+        ("schema", None, True, True),
+        ("schema", None, True, True),
+        ("syntax", "syntax", False, False),
+    ]
+    assert rows(store.read("jobs"), "job_id") == [("A",), ("B",)] and store.read("legs").count() == 3
+    assert store.read("accepted_lines").count() == 3
+    assert rows(store.read("rejected_lines"), "raw", "error_type") == [("{bad", "syntax")]
+    batches = store.current("rejected_lines")
+    assert rows(release_quarantine(store), "released", "loaded") == [(False, False)]
+    assert store.current("rejected_lines") == batches
+
+
+def test_daily_totals_follow_each_batch(spark, scratch):
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    write(os.path.join(scratch, "one"), "t.txt", [line("A", 2)])
+    late = line("B", 1, start_time="2024-01-04T23:00:00")
+    write(os.path.join(scratch, "two"), "u.txt", [late, line("A", 5)])
+    for name in ("one", "two"):
+        ingest_batch(read_lines(spark, os.path.join(scratch, name)), store, name)
+        assert refresh_daily_totals(store) == [name]
+        assert refresh_daily_totals(store) == []
+    columns = ["sdate", "jobs", "stops", "dwell_s", "changed"]
+    both = [("2024-01-04", 1, 0, 0.0, True), ("2024-01-05", 1, 3, 360.0, True)]
+    assert [(str(r[0]), *r[1:]) for r in rows(daily_totals(store, "two"), *columns)] == both
+    assert [r[-1] for r in rows(daily_totals(store, "one"), *columns)] == [False, True]
