@@ -1,12 +1,15 @@
 """Licence notices in documents, by likeness to licence templates.
 
-Texts are lower-cased and reduced to words of letters and digits. A passage is compared with a template by the Dice
-coefficient of their sets of word bigrams, 2 |A and B| / (|A| + |B|). A coefficient of t needs sets whose sizes differ
-by no more than a factor of (2 - t) / t, so most templates are ruled out by size alone.
+Texts are lower-cased and reduced to words of letters and digits, so line breaks and comment marks don't count. A
+passage is compared with a template by the Dice coefficient of their sets of word bigrams, 2 |A and B| / (|A| + |B|).
+The passages are the windows of a text that begin and end where a run of the template's bigrams does; no other
+window is more alike. A coefficient of t needs t / (2 - t) of the template's bigrams, so a text without any of a few chosen
+ones has no such window and is ruled out by one search.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -69,17 +72,24 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(own, own[1:])})
 
 
-# Notices with fewer bigrams are single lines; longer ones may be broken into several.
-SEVERAL_LINES = 20
+def _least_shared(size: int, likeness: float) -> int:
+    """How many of a template's ``size`` bigrams a passage of at least ``likeness`` has."""
+    return max(1, math.ceil(size * likeness / (2 - likeness) - 1e-9))
 
 
-def _passages(text: Column) -> Column:
-    """``notice, lines``: the lines of a text, its paragraphs of several lines, and the whole of a text of several paragraphs."""
-    entry = lambda several: lambda t: F.struct(t.alias("notice"), F.lit(several).alias("several"))
-    lines = F.transform(F.split(text, r"\r?\n"), entry(False))
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    whole = F.when(text.rlike(r"\n[ \t\r]*\n"), F.array(text)).otherwise(F.array().cast("array<string>"))
-    return F.concat(lines, F.transform(F.concat(paragraphs, whole), entry(True)))
+def _signs(entries: list[tuple[str, list[str]]], likeness: float) -> str:
+    """A pattern that every lower-case text with a notice matches.
+
+    A notice lacks few of its template's bigrams, so it has one of any greater number of them. The longest are
+    taken, as they are rare elsewhere.
+    """
+    after: dict[str, set[str]] = {}
+    for _, grams in entries:
+        for gram in sorted(grams, key=lambda g: (-len(g), g))[: len(grams) - _least_shared(len(grams), likeness) + 1]:
+            first, second = gram.split(" ")
+            after.setdefault(first, set()).add(second)
+    pairs = "|".join(rf"{first}[^\p{{L}}\p{{N}}]+(?:{'|'.join(sorted(after[first]))})" for first in sorted(after))
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{pairs})(?![\p{{L}}\p{{N}}])"
 
 
 def _computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -91,52 +101,90 @@ def _computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
+def _windows(entry: Column, likeness: float) -> Column:
+    """``rank, likeness, licence, first, last`` of the windows of ``_pairs`` that are like the template ``entry``."""
+    at, size = entry["at"], F.size(entry["grams"])
+
+    def measured(first: Column, last: Column) -> Column:
+        return F.transform(
+            F.array(F.array_distinct(F.slice("_pairs", first + 1, last - first + 1))),
+            lambda own: F.struct(F.size(own).alias("size"), F.size(F.array_intersect(own, entry["grams"])).alias("shared")),
+        )[0]
+
+    def window(first: Column, last: Column, m: Column) -> Column:
+        return F.struct(
+            (m["size"] + size - 3 * m["shared"]).alias("rank"),
+            (2.0 * m["shared"] / (m["size"] + size)).alias("likeness"),
+            entry["licence"].alias("licence"),
+            first.alias("first"),
+            last.alias("last"),
+        )
+
+    def from_start(start: Column) -> Column:
+        # Positions in ``at`` from the start on, as far as a window reaches.
+        near = F.filter(
+            F.slice(at, start["k"] + 1, entry["reach"]), lambda y, i: (i + 1 >= entry["least"]) & (y < start["first"] + entry["reach"])
+        )
+        ends = F.filter(near, lambda y, i: F.coalesce(F.get(near, i + 1) != y + 1, F.lit(True)))
+        return F.transform(ends, lambda y: window(start["first"], y, measured(start["first"], y)))
+
+    starts = F.filter(
+        F.transform(at, lambda x, k: F.struct(x.alias("first"), k.alias("k"))),
+        lambda s: F.coalesce(F.get(at, s["k"] - 1) != s["first"] - 1, F.lit(True))
+        & F.coalesce(F.get(at, s["k"] + entry["least"] - 1) < s["first"] + entry["reach"], F.lit(False)),
+    )
+    return F.filter(F.flatten(F.transform(starts, from_start)), lambda w: w["likeness"] >= likeness)
+
+
 def licence_notices(
     docs: DataFrame, templates: dict[str, list[str]] | None = None, likeness: float = LEAST_LIKENESS
 ) -> DataFrame:
     """A row ``doc_id, licence, likeness, notice`` for each passage of ``docs`` that is like a licence template.
 
-    Passages are single lines, paragraphs and whole texts. Each gets the licence whose template is most alike, the first
-    by name if several are. Passages over twice as long as any template could be are none. A notice repeated in a text counts each time. Null and empty texts have none;
+    A notice may stand anywhere in a text and run over several lines. Of passages that share words, the one
+    stays that has most bigrams in common with its template, less those that only one of the two has; then the most alike, then
+    the first licence by name. A notice repeated in a text counts each time. Null and empty texts have none;
     columns other than ``doc_id`` and ``text`` are ignored.
     """
     entries = [
         (name, template_bigrams(text)) for name, texts in sorted((templates or TEMPLATES).items()) for text in texts
     ]
     entries = [(name, grams) for name, grams in entries if grams]
-    factor = (2 - likeness) / likeness
-    longest = max((len(g) for _, g in entries), default=0) * factor
-    shortest = min((len(g) for _, g in entries), default=1) / factor
-    rows = docs.select("doc_id", F.inline(_passages(F.coalesce("text", F.lit("")))))
-    # A passage has fewer bigrams than words, and no more words than half its characters and one.
-    rows = rows.filter(F.length("notice") >= 2 * shortest)
-    folded = F.regexp_replace(F.lower("notice"), r"[^\p{L}\p{N}]+", " ")
-    rows = _computed(rows, "_words", F.split(F.trim(folded), " "))
-    rows = rows.filter((F.size("_words") > shortest) & (F.size("_words") <= 2 * longest))
-    pairs = F.transform(
-        F.slice("_words", F.lit(1), F.size("_words") - 1), lambda w, i: F.concat(w, F.lit(" "), F.get("_words", i + 1))
-    )
-    # Most passages share no bigram with any template.
-    known = sorted({g for _, grams in entries for g in grams})
-    rows = _computed(rows, "_all", pairs)
-    rows = _computed(rows, "_shared", F.exists("_all", lambda p: p.isin(known))).filter("_shared")
-    rows = _computed(rows, "_pairs", F.array_distinct("_all"))
-    size = F.size("_pairs")
-    rows = rows.filter((size >= shortest) & (size <= longest))
-
-    def compared(name: str, grams: list[str]) -> Column:
-        dice = 2.0 * F.size(F.array_intersect("_pairs", F.array(*map(F.lit, grams)))) / (size + len(grams))
-        in_bounds = (size * factor >= len(grams)) & (size <= len(grams) * factor)
-        in_bounds = in_bounds & ~F.col("several") if len(grams) < SEVERAL_LINES else in_bounds
-        return F.when(in_bounds, F.struct(dice.alias("likeness"), F.lit(name).alias("licence")))
-
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
     if not entries:
-        return rows.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("likeness"), "notice").filter(F.lit(False))
-    found = F.filter(F.array(*(compared(*e) for e in entries)), lambda e: e["likeness"] >= likeness)
-    best = F.aggregate(
-        found,
-        F.struct(F.lit(0.0).alias("likeness"), F.lit("").alias("licence")),
-        lambda a, e: F.when(e["likeness"] > a["likeness"], e).otherwise(a),
+        return rows.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("likeness"), F.col("_text").alias("notice")).limit(0)
+    rows = rows.filter(F.lower("_text").rlike(_signs(entries, likeness)))
+    # Each word with what follows it up to the next.
+    rows = _computed(rows, "_tokens", F.regexp_extract_all("_text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0)))
+    rows = _computed(rows, "_words", F.transform("_tokens", lambda t: F.lower(F.regexp_extract(t, r"^[\p{L}\p{N}]+", 0))))
+    following = lambda w, i: F.concat(w, F.lit(" "), F.coalesce(F.get("_words", i + 1), F.lit("")))
+    rows = _computed(rows, "_pairs", F.transform("_words", following))
+    known = sorted({g for _, grams in entries for g in grams})
+    placed = F.transform("_pairs", lambda p, i: F.struct(i.alias("at"), p.alias("gram")))
+    rows = _computed(rows, "_known", F.filter(placed, lambda h: h["gram"].isin(known)))
+
+    def place(name: str, grams: list[str]) -> Column:
+        return F.struct(
+            F.lit(name).alias("licence"),
+            F.array(*map(F.lit, grams)).alias("grams"),
+            F.lit(_least_shared(len(grams), likeness)).alias("least"),
+            # Twice the most bigrams of a window that is alike enough, as some may be repeated.
+            F.lit(math.ceil(2 * len(grams) * (2 - likeness) / likeness)).alias("reach"),
+            F.transform(F.filter("_known", lambda h: h["gram"].isin(grams)), lambda h: h["at"]).alias("at"),
+        )
+
+    likely = F.filter(F.array(*(place(*e) for e in entries)), lambda e: F.size(e["at"]) >= e["least"])
+    rows = _computed(rows, "_likely", likely)
+    rows = _computed(rows, "_found", F.array_sort(F.flatten(F.transform("_likely", lambda e: _windows(e, likeness)))))
+    # The best first; a window of bigrams ends one word later than its last one starts.
+    apart = lambda a, b: (a["last"] + 1 < b["first"]) | (b["last"] + 1 < a["first"])
+    kept = F.aggregate(
+        "_found",
+        F.slice("_found", 1, 0),
+        lambda best, w: F.when(F.forall(best, lambda b: apart(b, w)), F.concat(best, F.array(w))).otherwise(best),
     )
-    rows = _computed(rows, "_best", best).filter(F.col("_best.likeness") > 0)
-    return rows.select("doc_id", "_best.licence", "_best.likeness", "notice")
+    rows = rows.select("doc_id", "_tokens", F.explode(kept).alias("_w"))
+    notice = F.array_join(F.slice("_tokens", F.col("_w.first") + 1, F.col("_w.last") - F.col("_w.first") + 2), "")
+    # Punctuation stays with the last word, what follows a space there doesn't.
+    notice = F.regexp_replace(notice, r"\s[^\p{L}\p{N}]*$", "")
+    return rows.select("doc_id", "_w.licence", "_w.likeness", notice.alias("notice"))
