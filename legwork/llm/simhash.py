@@ -2,9 +2,9 @@
 
 A fingerprint's 64 bits lie on a ring of 2d + 1 segments, where d is the most bits by which linked
 fingerprints differ. If two fingerprints differ in at most d bits, some segment starts a chain whose
-first l segments together differ in at most l * d / (2d + 1) bits, for every l. The first d segments of
-such a chain are therefore equal: they are the join key. The budgets of the longer prefixes then
-prune the candidates of a key before the full distance is taken.
+first l segments together differ in at most l * d / (2d + 1) bits, for every l. That is less than one bit
+for the first two segments only, so these are equal: they are the join key (at a distance of 1, the first
+alone is). The budgets of the longer prefixes then prune the candidates of a key before the full distance is taken.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from legwork.llm.frames import settled
 
 BITS = 64
 HASH_SEED = 42
+# Segments of a chain that are its key, at most.
+KEY_SEGMENTS = 2
 # Keys shared by more fingerprints than this compare neighbourhoods instead of pairs.
 CROWDED = 64
 
@@ -68,10 +70,11 @@ def _rotated(fp: Column, bits: int) -> Column:
 def _chains(fps: DataFrame, distance: int) -> DataFrame:
     """A row per fingerprint and ring start: the key of the chain's equal segments, and the ring from there."""
     ends = [0, *_segment_ends(distance)]
+    equal = min(distance, KEY_SEGMENTS)
     starts = []
     for i, start in enumerate(ends[:-1]):
         ring = _rotated(F.col("fp"), start)
-        width = (ends[i + distance] if i + distance < len(ends) else BITS + ends[i + distance - len(ends) + 1]) - start
+        width = (ends[i + equal] if i + equal < len(ends) else BITS + ends[i + equal - len(ends) + 1]) - start
         key = F.shiftrightunsigned(ring, BITS - width)
         starts.append(F.struct(F.lit(i).alias("start"), key.alias("key"), ring.alias("ring")))
     return fps.select("fp", F.explode(F.array(*starts)).alias("c")).select("fp", "c.start", "c.key", "c.ring")
@@ -84,7 +87,7 @@ def _within_budgets(distance: int) -> Column:
     differing = F.col("x.ring").bitwiseXOR(F.col("y.ring"))
     ok = F.bit_count(differing) <= distance
     for i in range(n):
-        for length in range(n - 1, distance, -1):
+        for length in range(n - 1, min(distance, KEY_SEGMENTS), -1):
             last = i + length
             width = (ends[last] if last <= n else BITS + ends[last - n]) - ends[i]
             prefix = F.bit_count(F.shiftrightunsigned(differing, BITS - width))
