@@ -2,7 +2,8 @@
 
 Random strings are found by the Shannon entropy of a window of 20 characters that slides over each candidate. The
 counts of the characters in the window are updated as one enters and one leaves. Hexadecimal strings and mixed
-ones have limits of their own, and an allow list spares identifiers that only look random.
+ones have limits of their own. An allow list spares identifiers that only look random: they are cut out of a candidate,
+and what is left is measured, so that a secret beside them is still found.
 """
 
 from __future__ import annotations
@@ -27,13 +28,19 @@ WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Least bits a character in a window, for strings of hexadecimal digits and for others.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
-# UUIDs, runs of an ordered alphabet, placeholders, and paths of several words.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    r"(?i)0123456789|abcdefghij",
-    r"(?i)example|placeholder|your[-_]|xxxx",
-    r"(/[A-Za-z_-]+){3,}",
+# Cut out: UUIDs, runs of an ordered alphabet, placeholders with the words after them, and the sample key of 40 characters
+# that many manuals print.
+ALLOWED = "|".join(
+    (
+        r"(?<![^/=])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![^/=])",
+        "(?i:0123456789|abcdefghij" + "".join(f"(?:{c}" for c in "klmnopqrstuvwxyz") + ")?" * 16 + ")",
+        r"(?<![^=])[A-Za-z0-9+/]{30}EXAMPLEKEY$",
+        r"(?i:(?:example|placeholder|your(?=[-_])|xxxx+)(?:[-_]+[a-z]+(?![a-z0-9]))*)",
+    )
 )
+# Paths of several words, and their segments of under 20 characters that are words, perhaps with a number.
+PATH = r"(/[A-Za-z_-]+){3,}"
+PATH_WORDS = r"(?:^|/)(?![^/]{20})(?:[A-Za-z]*[0-9]{0,3}[-_])*[A-Za-z]*[0-9]{0,3}(?=/|$)"
 
 
 def _found(text: Column, gaps: Column, matches: Column) -> Column:
@@ -95,11 +102,12 @@ def _of_kind(found: Column, place: int) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    limit = F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    return ~allowed & (highest_entropy(value) >= limit)
+    """Whether any part of ``value`` that the allow list leaves is of high entropy."""
+    rest = F.regexp_replace(value, ALLOWED, " ")
+    rest = F.when(value.rlike(PATH), F.regexp_replace(rest, PATH_WORDS, " ")).otherwise(rest)
+    limit = lambda part: F.when(part.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    measured = lambda part: (F.length(part) >= WINDOW) & part.rlike("[0-9]") & part.rlike("[A-Za-z]")
+    return F.exists(F.split(rest, "/* +/*"), lambda part: F.when(measured(part), highest_entropy(part) >= limit(part)).otherwise(False))
 
 
 def secrets(docs: DataFrame) -> DataFrame:
