@@ -1,8 +1,8 @@
 """Secrets in whole texts: known forms, and strings that look random.
 
 Random strings are found by the Shannon entropy of a window of 20 characters that slides over each candidate. The
-counts of the characters in the window are updated as one enters and one leaves. Hexadecimal strings and mixed
-ones have limits of their own. An allow list spares identifiers that only look random: they are cut out of a candidate,
+counts of the characters in the window are updated as one enters and one leaves. Hexadecimal strings, mixed
+ones and those of letters alone have limits of their own. An allow list spares identifiers that only look random: they are cut out of a candidate,
 and what is left is measured, so that a secret beside them is still found.
 """
 
@@ -20,14 +20,15 @@ PATTERNS = {
     ASSIGN: r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     ACCESS: r"AKIA[A-Z0-9]{16,}",
     HEX: r"[0-9a-f]{24,}",
-    # Whole runs of at least 20 characters that hold a digit and a letter.
-    RANDOM: r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}",
+    # Whole runs of at least 20 characters that hold a digit and a letter, or 20 letters in a row.
+    RANDOM: r"(?<![A-Za-z0-9+/_=-])(?:(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])|(?=[A-Za-z+/_=-]*?[A-Za-z]{20}))[A-Za-z0-9+/_=-]{20,}",
 }
 SHORTEST_VALUE = 6
 WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Least bits a character in a window, for strings of hexadecimal digits and for others.
-HEX_BITS, MIXED_BITS = 3.0, 3.8
+# Least bits a character in a window, for strings of hexadecimal digits, of letters alone and for others. Long names in
+# program code are letters alone, too; few of them reach that limit.
+HEX_BITS, LETTER_BITS, MIXED_BITS = 3.0, 4.0, 3.8
 # Cut out: UUIDs, runs of an ordered alphabet, placeholders with the words after them, and the sample key of 40 characters
 # that many manuals print.
 ALLOWED = "|".join(
@@ -105,9 +106,10 @@ def _looks_random(value: Column) -> Column:
     """Whether any part of ``value`` that the allow list leaves is of high entropy."""
     rest = F.regexp_replace(value, ALLOWED, " ")
     rest = F.when(value.rlike(PATH), F.regexp_replace(rest, PATH_WORDS, " ")).otherwise(rest)
-    limit = lambda part: F.when(part.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-    measured = lambda part: (F.length(part) >= WINDOW) & part.rlike("[0-9]") & part.rlike("[A-Za-z]")
-    return F.exists(F.split(rest, "/* +/*"), lambda part: F.when(measured(part), highest_entropy(part) >= limit(part)).otherwise(False))
+    parts = F.transform(F.split(rest, "/* +/*"), lambda p: F.when(p.rlike("[0-9]"), F.array(p)).otherwise(F.split(p, "[^A-Za-z]+")))
+    limit = lambda p: F.when(~p.rlike("[0-9]"), LETTER_BITS).when(p.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    measured = lambda p: (F.length(p) >= WINDOW) & p.rlike("[A-Za-z]")
+    return F.exists(F.flatten(parts), lambda p: F.when(measured(p), highest_entropy(p) >= limit(p)).otherwise(False))
 
 
 def secrets(docs: DataFrame) -> DataFrame:
