@@ -124,13 +124,16 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> ByteNet | Non
     """A network fitted to ``labels`` (``doc_id``, ``quality`` 0 or 1) on at most ``most`` documents.
 
     Held-out documents and labels that are null are left out. The sample is spread evenly over the
-    ids by a hash, and a long text gives 8,192 characters from all over it, so the driver holds a bounded amount.
+    ids by a hash, of rows that share an id and a label one counts, and a long text gives 8,192 characters from all over it, so the driver holds a bounded amount.
     Without two kinds of labels there is nothing to learn, and the result is None.
     """
     usable = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = rows.select("doc_id", "quality", _excerpt(F.coalesce("text", F.lit(""))).alias("text")).toPandas()
+    # An id may be repeated in any number of rows.
+    text = F.coalesce("text", F.lit(""))
+    first = F.min(F.struct(F.xxhash64(text).alias("hash"), _excerpt(text).alias("text"))).alias("first")
+    rows = rows.groupBy("doc_id", "quality").agg(first).select("doc_id", "quality", "first.text").toPandas()
     rows = rows.sort_values(["doc_id", "quality", "text"])
     if rows["quality"].nunique() < 2:
         return None
