@@ -113,18 +113,19 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def _excerpt(text: Column, pieces: int = 16, length: int = 512) -> Column:
-    """The whole text, or ``pieces`` evenly spaced parts of a longer one; only training uses this."""
+def _excerpt(text: Column, characters: int, pieces: int = 16) -> Column:
+    """The whole text, or ``pieces`` evenly spaced parts of a longer one, ``characters`` in all; only training uses this."""
+    length = max(1, characters // pieces)
     gap = (F.length(text) - length) / (pieces - 1)
     parts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substr(text, (i * gap).cast("int") + 1, F.lit(length)))
     return F.when(F.length(text) <= pieces * length, text).otherwise(F.array_join(parts, ""))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> ByteNet | None:
+def train(docs: DataFrame, labels: DataFrame, most: int = 3000, excerpt: int = 8192) -> ByteNet | None:
     """A network fitted to ``labels`` (``doc_id``, ``quality`` 0 or 1) on at most ``most`` documents.
 
     Held-out documents and labels that are null are left out. The sample is spread evenly over the
-    ids by a hash, of rows that share an id and a label one counts, and a long text gives 8,192 characters from all over it, so the driver holds a bounded amount.
+    ids by a hash, of rows that share an id and a label one counts, and a long text gives ``excerpt`` characters from all over it, so the driver holds a bounded amount.
     Without two kinds of labels there is nothing to learn, and the result is None.
     """
     usable = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -132,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> ByteNet | Non
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     # An id may be repeated in any number of rows.
     text = F.coalesce("text", F.lit(""))
-    first = F.min(F.struct(F.xxhash64(text).alias("hash"), _excerpt(text).alias("text"))).alias("first")
+    first = F.min(F.struct(F.xxhash64(text).alias("hash"), _excerpt(text, excerpt).alias("text"))).alias("first")
     rows = rows.groupBy("doc_id", "quality").agg(first).select("doc_id", "quality", "first.text").toPandas()
     rows = rows.sort_values(["doc_id", "quality", "text"])
     if rows["quality"].nunique() < 2:
