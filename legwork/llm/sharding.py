@@ -2,7 +2,7 @@
 
 Each document is a point: its source, its language and its length. The tree splits all documents at
 the weighted median of the dimension that is widest there, by bytes, and goes on with both halves until
-there are as many leaves as shards. Documents of one source, language and length class thus end up
+there are as many leaves as shards, a given number or as many as a target size needs. Documents of one source, language and length class thus end up
 in few shards, while a source of any size is split over as many as its bytes fill.
 """
 
@@ -33,14 +33,17 @@ class KdTree:
 
     A document weighs the UTF-8 bytes of its text plus 1. Each split gives a side the part of the weight
     that its leaves are of the node's leaves, to within one document. Only the splits, one per leaf at
-    most, reach the driver. An empty table gives a tree that puts everything into shard 0.
+    most, reach the driver. With ``target_bytes``, there are as many leaves as the whole weight needs to have no more than that
+    in each on average, and ``shards`` isn't used. An empty table gives a tree that puts everything into shard 0.
     """
 
-    def __init__(self, docs: DataFrame, shards: int = 16) -> None:
-        self.shards, self.levels = shards, []
+    def __init__(self, docs: DataFrame, shards: int = 16, target_bytes: int | None = None) -> None:
         points = settled(
             docs.select((utf8_bytes(F.col("text")) + 1).alias("weight"), *(p.alias(f"p{i}") for i, p in enumerate(_positions(docs))))
         )
+        if target_bytes is not None:
+            shards = max(1, -(-(points.agg(F.sum("weight")).first()[0] or 0) // target_bytes))
+        self.shards, self.levels = shards, []
         leaves = {0: shards}
         node = F.lit(0)
         dims = range(len(points.columns) - 1)
