@@ -16,6 +16,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``embeddings`` table of a folder."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space; an empty array for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")

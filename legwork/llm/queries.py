@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from legwork.llm import (
     decontamination,
+    hard_negatives,
     licences,
     line_dedup,
+    merkle,
     mixing,
+    nearest,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -19,7 +22,7 @@ from legwork.llm import (
     simhash,
     token_counts,
 )
-from legwork.llm.frames import documents, utf8_bytes
+from legwork.llm.frames import documents, embeddings, utf8_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -113,3 +116,31 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, and its source's size and target."""
     taken = mixing.Mix(documents(spark, folder)).copies()
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def vector_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every 50th of the ``embeddings``, for its 5 nearest rows of the same label.
+
+    Every 7th row takes part under the next label, as noisy labels do.
+    """
+    rows = embeddings(spark, folder)
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", noisy), anchors=F.col("vec_id") % 50 == 0)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The proof of every document in a manifest of all, checked against a copy in which half of the texts lost their line breaks."""
+    docs = documents(spark, folder)
+    joined = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(joined, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source", merkle.leaf_hash(F.col("text")).alias("leaf"), merkle.leaf_hash(received).alias("received")
+    )
+    return merkle.checked(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all ``embeddings`` for every 20th of them."""
+    return nearest.nearest(embeddings(spark, folder), queried=F.col("vec_id") % 20 == 0, k=20)
