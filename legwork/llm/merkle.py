@@ -1,7 +1,8 @@
 """A Merkle manifest of a dataset: one hash for all rows, and a proof per row.
 
 Rows are leaves. Per source, in the order of their ids, every three neighbours become the hash of their hashes until one is left;
-the sources' last hashes become one root in the same way. All levels are stored as rows that name their parent. To check
+the sources' last hashes become one root in the same way. The levels are stored as rows that name the node above and the siblings
+on the way there; one row spans four levels, so that a climb has few steps to shuffle. To check
 a row as it is now, a recursive query climbs from its leaf to the root, takes up the siblings on its way and hashes
 them together with what it carries. What arrives equals the root only if the row is unchanged.
 """
@@ -15,20 +16,24 @@ from legwork.llm.frames import settled, small_side
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 WIDTH = 3
-# A node's id is its height, in the upper bits, and the place of the first leaf under it. Heights of the upper tree start at TOP.
-HEIGHT_BITS, TOP = 56, 40
+# Levels that one stored row spans, and the nodes that meet in one row above them.
+SPAN = 4
+BLOCK = WIDTH**SPAN
+# A node's id is its step, in the upper bits, and the place of the first leaf under it. Steps of the upper tree start at TOP.
+STEP_BITS, TOP = 56, 40
 # Leaves that may ask for one copy of a node at once; nodes above more leaves are there several times.
-COPY_LEAVES = 3**8
+COPY_LEAVES = BLOCK**2
 # More than any tree here is high.
 LEVELS = 2 * TOP
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = f"""
-WITH RECURSIVE climb(place, node, height, before, carried, after) MAX RECURSION LEVEL {LEVELS} AS (
-  SELECT place, place, 0, CAST('' AS BINARY), received, CAST('' AS BINARY) FROM {{leaves}}
+WITH RECURSIVE climb(place, node, step, path, carried) MAX RECURSION LEVEL {LEVELS} AS (
+  SELECT place, place, 0, CAST(array() AS array<struct<before: binary, after: binary>>), received FROM {{leaves}}
   UNION ALL
-  SELECT c.place, n.parent, c.height + 1, n.before,
-         unhex(sha2(CAST(lower(concat(hex(n.before), hex(c.carried), hex(n.after))) AS BINARY), 256)), n.after
+  SELECT c.place, n.parent, c.step + 1, n.path,
+         aggregate(n.path, c.carried, (below, run) -> unhex(sha2(
+           CAST(lower(concat(hex(run.before), hex(below), hex(run.after))) AS BINARY), 256)))
   FROM climb c JOIN {{nodes}} n ON n.node = c.node AND n.copy = c.place div {COPY_LEAVES}
 )
 SELECT * FROM climb
@@ -63,43 +68,57 @@ def _in_order(rows: DataFrame, *order: str) -> DataFrame:
     ).drop("_part", "_start", "_at")
 
 
+def _joined(hashes: Column) -> Column:
+    return F.unhex(F.array_join(F.transform(hashes, F.hex), ""))
+
+
+def _level_above(level: Column) -> Column:
+    """The joint hashes of every ``WIDTH`` neighbours in an array of hashes."""
+    starts = F.sequence(F.lit(1), F.size(level), F.lit(WIDTH))
+    return F.transform(starts, lambda at: _joint_hash(F.slice(level, at, F.lit(WIDTH))))
+
+
 def _climbable(leaves: DataFrame, base: int) -> tuple[list[DataFrame], DataFrame]:
-    """Build trees over ``leaves``; returns their nodes, level by level, and their tops.
+    """Build trees over ``leaves``; returns their stored nodes, step by step, and their tops.
 
     ``leaves`` has ``node`` (its id), ``tree`` (the place of the tree's first leaf), ``place``, ``total`` (leaves of the tree), ``hash``,
-    and the range ``low`` to ``high`` of the documents below. Nodes have ``node, parent, before, after, low, high``.
+    and the range ``low`` to ``high`` of the documents below. Stored nodes have ``node, parent, path, low, high``, where
+    ``path`` holds the siblings before and after on each level up to the parent.
     """
     largest = leaves.agg(F.max("total")).first()[0] or 0
-    nodes, tops, level, height, under = [], [], leaves, 0, 1
+    nodes, tops, level, step, under = [], [], leaves, 0, 1
     while under < largest:
         tops.append(level.filter(F.col("total") <= under))
-        under *= WIDTH
-        height += 1
+        under *= BLOCK
+        step += 1
         first = F.col("place") - (F.col("place") - F.col("tree")) % under
-        runs = level.filter(F.col("total") > under // WIDTH).groupBy("tree", "total", first.alias("first")).agg(
-            F.array_sort(F.collect_list(F.struct("place", "node", "hash", "low", "high"))).alias("run")
-        )
-        runs = settled(runs.withColumn("parent", F.lit((base + height) << HEIGHT_BITS) + F.col("first")))
-        hashes = F.col("run.hash")
-        joined = lambda part: F.unhex(F.array_join(F.transform(part, F.hex), ""))
-        nodes.append(
-            runs.select("parent", F.posexplode("run").alias("i", "n"), hashes.alias("all")).select(
-                "n.node",
-                "parent",
-                joined(F.slice("all", F.lit(1), F.col("i"))).alias("before"),
-                joined(F.slice("all", F.col("i") + 2, F.lit(WIDTH))).alias("after"),
-                "n.low",
-                "n.high",
-            )
+        blocks = level.filter(F.col("total") > under // BLOCK).groupBy("tree", "total", first.alias("first")).agg(
+            F.array_sort(F.collect_list(F.struct("place", "node", "hash", "low", "high"))).alias("members")
         )
-        level = runs.select(
+        # A tree ends where one node remains; a block that has others beside it goes all levels up.
+        blocks = blocks.withColumn("level0", F.col("members.hash"))
+        for i in range(SPAN):
+            level = F.col(f"level{i}")
+            goes_on = (F.col("total") > under) | (F.size(level) > 1)
+            blocks = blocks.withColumns({f"goes{i}": goes_on, f"level{i + 1}": F.when(goes_on, _level_above(level)).otherwise(level)})
+        blocks = settled(blocks.withColumn("parent", F.lit((base + step) << STEP_BITS) + F.col("first")))
+
+        siblings = []
+        for i in range(SPAN):
+            at = F.floor(F.col("n") / WIDTH**i).cast("int")
+            before, after = F.slice(f"level{i}", at - at % WIDTH + 1, at % WIDTH), F.slice(f"level{i}", at + 2, WIDTH - 1 - at % WIDTH)
+            siblings.append(F.when(F.col(f"goes{i}"), F.struct(_joined(before).alias("before"), _joined(after).alias("after"))))
+        each = blocks.select("*", F.posexplode("members").alias("n", "m"))
+        path = F.filter(F.array(*siblings), lambda run: run.isNotNull()).alias("path")
+        nodes.append(each.select("m.node", "parent", path, "m.low", "m.high"))
+        level = blocks.select(
             F.col("parent").alias("node"),
             "tree",
             F.col("first").alias("place"),
             "total",
-            _joint_hash(hashes).alias("hash"),
-            F.array_min("run.low").alias("low"),
-            F.array_max("run.high").alias("high"),
+            F.get(f"level{SPAN}", 0).alias("hash"),
+            F.array_min("members.low").alias("low"),
+            F.array_max("members.high").alias("high"),
         )
     tops.append(level)
     top = tops[0]
@@ -136,17 +155,13 @@ def checked(docs: DataFrame) -> DataFrame:
     for level in [*lower, *upper]:
         nodes = level if nodes is None else nodes.unionByName(level)
     if nodes is None:
-        nodes = spark.createDataFrame([], "node long, parent long, before binary, after binary, low long, high long")
+        nodes = spark.createDataFrame([], "node long, parent long, path array<struct<before: binary, after: binary>>, low long, high long")
     copies = F.sequence(F.expr(f"low div {COPY_LEAVES}"), F.expr(f"high div {COPY_LEAVES}"))
-    nodes = settled(nodes.select("node", "parent", "before", "after", F.explode(copies).alias("copy")))
+    nodes = settled(nodes.select("node", "parent", "path", F.explode(copies).alias("copy")))
 
-    climbed = _climbed(leaves.select("place", F.unhex("received").alias("received")), nodes)
-    siblings = F.array_sort(F.collect_list(F.struct("height", "before", "after")))
-    paths = climbed.groupBy("place").agg(F.max_by("carried", "height").alias("carried"), siblings.alias("path"))
-    proof = F.array_join(F.transform("path", lambda n: F.concat(F.hex(n["before"]), F.hex(n["after"]))), "")
-    text = lambda c: F.lower(F.hex(c))
-    paths = paths.select("place", text("carried").alias("folded_root"), F.sha2(F.lower(proof).cast("binary"), 256).alias("proof"))
+    paths = _climbed(leaves.select("place", F.unhex("received").alias("received")), nodes)
 
+    text = lambda c: F.lower(F.hex(c))
     tops = small_side(settled(subroots.select("tree", text("hash").alias("subroot")).join(sources.select("source", "tree"), "tree").drop("tree")))
     known = leaves.join(tops.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     whole = known.crossJoin(F.broadcast(root.select(text("hash").alias("root")))).join(paths, "place").drop("place")
@@ -154,11 +169,25 @@ def checked(docs: DataFrame) -> DataFrame:
 
 
 def _climbed(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every step of every climb. The recursion ends by itself at the root, so Spark's limit on its rows is lifted while it runs."""
+    """What arrives at the root from each leaf (``folded_root``), and the hash of all siblings that it took up (``proof``).
+
+    The recursion ends by itself at the root, so Spark's limit on its rows is lifted while it runs.
+    """
     spark = leaves.sparkSession
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        return settled(spark.sql(CLIMB, leaves=leaves, nodes=nodes))
+        steps = spark.sql(CLIMB, leaves=leaves, nodes=nodes)
+        # Neighbours have siblings in common, which pack well if they are dealt together.
+        block = F.expr(f"place div {BLOCK}").alias("block")
+        dealt = steps.select(block, "place", "step", "path", "carried").repartition("block")
+        paths = dealt.groupBy("block", "place").agg(
+            F.max_by("carried", "step").alias("carried"), F.array_sort(F.collect_list(F.struct("step", "path"))).alias("steps")
+        )
+        siblings = F.flatten(F.col("steps.path"))
+        proof = F.array_join(F.transform(siblings, lambda run: F.concat(F.hex(run["before"]), F.hex(run["after"]))), "")
+        return settled(
+            paths.select("place", F.lower(F.hex("carried")).alias("folded_root"), F.sha2(F.lower(proof).cast("binary"), 256).alias("proof"))
+        )
     finally:
         spark.conf.set(ROW_LIMIT, limit)
