@@ -130,17 +130,16 @@ def _climbable(leaves: DataFrame, base: int) -> tuple[list[DataFrame], DataFrame
 def checked(docs: DataFrame) -> DataFrame:
     """Each document's place in the manifest of ``docs``, and whether it is still what the manifest holds.
 
-    ``docs`` has ``doc_id``, ``source``, ``leaf`` (the hash of the document when the manifest was made) and ``received`` (its hash now), both
-    as hexadecimal text; other columns are kept. Added are ``subroot`` (its source's hash), ``root``, ``proof`` (the hash of all
-    siblings from the leaf up), ``folded_root`` (what its climb arrives at) and ``verified``, whether that is the root.
+    ``docs`` has ``doc_id``, ``source``, ``leaf`` (the hash of the document when the manifest was made) and ``received`` (its hash
+    now), both as hexadecimal text; other columns are ignored. The result has ``doc_id``, ``source``, ``leaf``, ``subroot`` (its
+    source's hash), ``root``, ``proof`` (the hash of all siblings from the leaf up), ``folded_root`` (what its climb arrives
+    at) and ``verified``, whether that is the root.
 
     Null sources and ids come first and count like any other value. Equal rows are leaves of their own, side by side; of rows equal in
     source and id, the one with the smaller hash comes first. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    added = ["subroot", "root", "proof", "folded_root", "verified"]
-    docs = docs.drop(*added)
-    leaves = settled(_in_order(docs, "source", "doc_id", "leaf"))
+    leaves = settled(_in_order(docs.select("doc_id", "source", "leaf", "received"), "source", "doc_id", "leaf"))
     sources = leaves.groupBy("source").agg(F.min("place").alias("tree"), F.count(F.lit(1)).alias("total"))
     sources = small_side(settled(sources))
     same = leaves["source"].eqNullSafe(sources["source"])
@@ -165,7 +164,8 @@ def checked(docs: DataFrame) -> DataFrame:
     tops = small_side(settled(subroots.select("tree", text("hash").alias("subroot")).join(sources.select("source", "tree"), "tree").drop("tree")))
     known = leaves.join(tops.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     whole = known.crossJoin(F.broadcast(root.select(text("hash").alias("root")))).join(paths, "place").drop("place")
-    return whole.withColumn("verified", F.col("folded_root") == F.col("root")).select(*docs.columns, *added)
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return whole.select("doc_id", "source", "leaf", "subroot", "root", "proof", "folded_root", verified)
 
 
 def _climbed(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
