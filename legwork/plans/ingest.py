@@ -14,8 +14,8 @@ One run of :func:`ingest_batch`:
 Each write is committed per batch and skipped when the batch is already
 committed, and the load decisions of a run are made against committed rows
 only. Running a batch again, after a failure at any step or after success,
-therefore leaves the store as after one clean run. Input files are never
-removed.
+therefore leaves the store as after one clean run. Input files stay, except in
+:func:`consume`, which empties a folder of the library's own.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from legwork import schemas as S
 from legwork.operators.flatten import dedup_winners, to_jobs, to_legs
 from legwork.operators.validate import LENIENT, NO_RULES, classify_with_trip, parse_lines
 from legwork.session import configure
-from legwork.sources.landing import landing_files, read_lines
-from legwork.sources.store import TripStore
+from legwork.sources.landing import Spool, all_files, landing_files, read_lines
+from legwork.sources.store import FILES_SCHEMA, TripStore
 
 RESULT_COLUMNS = ["source_file", "raw", "error_type", "accepted", "loaded"]
 
@@ -47,31 +47,62 @@ def batch_id_of(files: list[tuple[str, int, int]]) -> str:
     return f"b-{hashlib.sha256(text.encode('utf-8')).hexdigest()[:24]}"
 
 
-def ingest_folder(spark: SparkSession, folder: str, store: TripStore, rules: str = LENIENT) -> list[DataFrame]:
+def ingest_folder(
+    spark: SparkSession, folder: str, store: TripStore, rules: str = LENIENT, stop_after: str | None = None
+) -> list[DataFrame]:
     """Ingest the files of a landing folder that the store has not loaded yet; returns the verdicts of each batch.
 
     The store records each file by name, size and modification time before it loads it. A file replaced under its old name
     therefore loads again, and loaded files may stay in the folder. The files of a run that stopped halfway form
     the first batch of the next run, those that have arrived since the second. Without new files nothing is written.
+    Rejected lines are quarantined with their number in the file.
     """
-    fields = "source_file string, size long, modified long"
     finished = store.committed("legs")
     todo = [batch for batch in store.committed("loaded_files") if batch not in finished]
     if present := landing_files(spark, folder):
-        listed = spark.createDataFrame(present, fields)
+        listed = spark.createDataFrame(present, FILES_SCHEMA)
         seen = store.read("loaded_files")
         new = [tuple(r) for r in listed.join(seen, ["source_file", "size", "modified"], "left_anti").collect()]
         if new:
             todo.append(batch_id_of(new))
-            store.write_batch("loaded_files", todo[-1], spark.createDataFrame(new, fields))
+            store.write_batch("loaded_files", todo[-1], spark.createDataFrame(new, FILES_SCHEMA))
     verdicts = []
     for batch in todo:
         names = [r["source_file"] for r in store.read("loaded_files", [batch]).select("source_file").collect()]
-        lines = read_lines(spark, folder).filter(F.col("source_file").isin(names))
-        verdicts.append(ingest_batch(lines, store, batch, rules))
+        verdicts.append(ingest_batch(read_lines(spark, folder, True, names), store, batch, rules, stop_after))
     return verdicts
 
 
+def consume(spool: Spool, store: TripStore, rules: str = LENIENT, stop_after: str | None = None) -> DataFrame:
+    """Ingest the new files of a spool, then remove the files whose lines the store holds.
+
+    Returns a row per file that was in the spool: ``source_file``, its ``lines`` and ``accepted`` lines in this run, and whether
+    it was ``removed``. The store lists the files of a batch before it reads them, and only files on the list of a finished batch
+    go. A run that stops earlier, for recovery drills after ``"jobs"`` or ``"load"`` (before the removal), therefore loses no
+    line, and the next run loads or removes what is left. A file that arrives meanwhile is on no list yet and stays.
+    """
+    spark = store.spark
+    present = all_files(spark, spool.folder)
+    verdicts = ingest_folder(spark, spool.folder, store, rules, stop_after)
+    if stop_after == "load":
+        raise StopAfter("stopped before removing files")
+    finished = [batch for batch in store.committed("loaded_files") if store.has_batch("legs", batch)]
+    listed = store.read("loaded_files", finished)
+    here = spark.createDataFrame(present, FILES_SCHEMA)
+    loaded = [tuple(r) for r in here.join(listed, FILES_SCHEMA.fieldNames(), "left_semi").collect()]  # one row per file
+    removed = set(spool.remove(loaded))
+    files = spark.createDataFrame([(name, name in removed) for name, _, _ in present], "source_file string, removed boolean")
+    counts = None
+    for batch in verdicts:
+        counted = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if("accepted").alias("accepted"))
+        counts = counted if counts is None else counts.unionByName(counted)
+    counts = counts if counts is not None else files.limit(0).selectExpr("source_file", "0L as lines", "0L as accepted")
+    none = F.lit(0).cast("long")
+    return files.join(counts, "source_file", "left").select(
+        "source_file", F.coalesce("lines", none).alias("lines"), F.coalesce("accepted", none).alias("accepted"), "removed"
+    )
+
+
 def _load_decisions(winners: DataFrame, store: TripStore) -> DataFrame:
     """Mark each winner with whether its job id is new to ``jobs`` and to ``legs``.
 
@@ -101,7 +132,7 @@ def ingest_batch(
     rules: str = LENIENT,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Ingest one batch of landing lines (``source_file``, ``raw``) into ``store``.
+    """Ingest one batch of landing lines (``source_file``, ``raw`` and, if known, ``line_no``) into ``store``.
 
     Returns one row per line, repeats kept: ``source_file, raw, error_type,
     accepted, loaded``; ``loaded`` is true on every copy of the line that adds
@@ -113,13 +144,14 @@ def ingest_batch(
     """
     spark = lines.sparkSession
     configure(spark)
-    lines = lines.select("source_file", "raw")
+    number = F.col("line_no") if "line_no" in lines.columns else F.lit(None).cast("long").alias("line_no")
+    lines = lines.select("source_file", "raw", number)
     if store.has_batch("legs", batch_id):
         return batch_verdicts(store, batch_id, store.read("runs", []))
     if lines.isEmpty():
         return spark.createDataFrame([], "source_file string, raw string, error_type string, accepted boolean, loaded boolean")
 
-    classified = classify_with_trip(lines, rules).select("source_file", "raw", "job_id", "error_type", "accepted")
+    classified = classify_with_trip(lines, rules).select("source_file", "raw", "line_no", "job_id", "error_type", "accepted")
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = classified.filter("accepted")
@@ -127,7 +159,7 @@ def ingest_batch(
         store.write_batch(
             "rejected_lines",
             batch_id,
-            classified.filter(~F.col("accepted")).select("source_file", "raw", "error_type"),
+            classified.filter(~F.col("accepted")).select("source_file", "raw", "error_type", "line_no"),
         )
         winners = dedup_winners(good).persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -26,15 +26,15 @@ def release_quarantine(store: TripStore, rules: str = LENIENT) -> DataFrame:
     started = sorted(store.unfinished(TABLE, RELEASE).items())
     release, batches = started[0] if started else (None, sorted(store.current(TABLE)))
     held = store.read(TABLE, batches).withColumnRenamed("error_type", "strict_error_type")
-    judged = classify_with_trip(held, rules).select("source_file", "raw", "strict_error_type", "error_type", "accepted")
+    judged = classify_with_trip(held, rules).select("source_file", "raw", "line_no", "strict_error_type", "error_type", "accepted")
     judged = judged.withColumnRenamed("accepted", "released").checkpoint()
     passed, kept = judged.filter("released"), judged.filter("not released")
     if passed.isEmpty():
-        return judged.withColumn("loaded", F.lit(False))
+        return judged.drop("line_no").withColumn("loaded", F.lit(False))
 
     release = release or store.start_replacement(TABLE, RELEASE, batches)
     verdicts = ingest_batch(passed, store, f"load-{release}", rules)
-    store.write_batch(TABLE, release, kept.select("source_file", "raw", F.col("strict_error_type").alias("error_type")))
+    store.write_batch(TABLE, release, kept.select("source_file", "raw", "line_no", F.col("strict_error_type").alias("error_type")))
     winners = verdicts.filter("loaded").select("source_file", "raw", F.lit(True).alias("_loaded")).distinct()
     passed = passed.join(winners, ["source_file", "raw"], "left").withColumn("loaded", F.coalesce("_loaded", F.lit(False)))
-    return passed.drop("_loaded").unionByName(kept.withColumn("loaded", F.lit(False)))
+    return passed.drop("_loaded").unionByName(kept.withColumn("loaded", F.lit(False))).drop("line_no")

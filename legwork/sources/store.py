@@ -43,6 +43,8 @@ REJECTED_SCHEMA = T.StructType(
         T.StructField("source_file", T.StringType()),
         T.StructField("raw", T.StringType()),
         T.StructField("error_type", T.StringType()),
+        # The line's place in its file; null where the lines didn't come from files.
+        T.StructField("line_no", T.LongType()),
     ]
 )
 RUNS_SCHEMA = T.StructType(

@@ -6,9 +6,9 @@ import os
 import pytest
 
 from legwork.plans.daily_totals import daily_totals, refresh_daily_totals
-from legwork.plans.ingest import StopAfter, ingest_batch, ingest_folder
+from legwork.plans.ingest import StopAfter, consume, ingest_batch, ingest_folder
 from legwork.plans.quarantine import release_quarantine
-from legwork.sources.landing import read_lines
+from legwork.sources.landing import Spool, all_files, read_lines, write_lines
 from legwork.sources.store import TripStore, batches_to_merge
 from legwork.streaming.ingest_stream import ingest_stream
 
@@ -226,6 +226,99 @@ def test_hidden_names_raise(spark, scratch):
         read_lines(spark, scratch)
 
 
+def test_stream_names_files_it_cannot_read(spark, scratch):
+    land = os.path.join(scratch, "in")
+    write(land, "a.txt", [line("A", 1)])
+    write(land, ".b.txt", [line("B", 1)])
+    with pytest.raises(ValueError, match=".b.txt"):
+        ingest_stream(spark, land, TripStore(spark, os.path.join(scratch, "store")), os.path.join(scratch, "c"))
+
+
+def test_files_hold_the_lines_written(spark, scratch):
+    land = os.path.join(scratch, "in")
+    # Odd names and lines, made up for the test; code-point order differs from UTF-16 order for the last two.
+    lines = [("a b%=é.txt", t) for t in ("z\r", "", "a", "a", " pad ", "\uffee", "\U0001f69a")] + [("archive/x.txt", "deep"), ("b.TXT", "other")]
+    frame = spark.createDataFrame(lines, "source_file string, raw string").repartition(3)
+    write_lines(frame, land)
+    with open(os.path.join(land, "a b%=é.txt"), encoding="utf-8", newline="") as fh:
+        assert fh.read() == "".join(t + "\n" for t in ("", " pad ", "a", "a", "z\r", "\uffee", "\U0001f69a"))
+    assert [name for name, _, _ in all_files(spark, land)] == ["a b%=é.txt", "archive/x.txt", "b.TXT"]
+    assert os.listdir(scratch) == ["in"]
+    with pytest.raises(FileExistsError):
+        write_lines(frame, land)
+
+
+def test_line_numbers_of_divided_files(spark, scratch):
+    files = {"a.txt": [f"{i} " + "x" * (i % 40) for i in range(3000)], "b.txt": ["", "", "y\r", ""], "c.txt": ["only"]}
+    for name, texts in files.items():
+        write(scratch, name, texts)
+    want = sorted((name, i + 1, t) for name, texts in files.items() for i, t in enumerate(texts))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        for most in (before, "10000", "777"):
+            spark.conf.set(size, most)
+            got = read_lines(spark, scratch, numbered=True)
+            assert most == before or got.rdd.getNumPartitions() > 5
+            assert sorted((r.source_file, r.line_no, r.raw) for r in got.collect()) == want
+        assert read_lines(spark, scratch, True, ["b.txt"]).count() == 4
+    finally:
+        spark.conf.set(size, before)
+
+
+def made_up_spool(spark, scratch):
+    spool = Spool(spark, scratch)
+    lines = [("a.txt", line("A", 1)), ("a.txt", "{bad"), ("b.txt", "[1]"), ("b.TXT", "skipped"), ("old/c.txt", line("C", 1))]
+    spool.add(spark.createDataFrame(lines, "source_file string, raw string"))
+    return spool
+
+
+def test_spool_is_emptied_of_what_was_loaded(spark, scratch):
+    spool, store = made_up_spool(spark, scratch), TripStore(spark, os.path.join(scratch, "store"))
+    write(spool.folder, "theirs.txt", [line("D", 1)])
+    got = rows(consume(spool, store), "source_file", "lines", "accepted", "removed")
+    # The file that someone else put there is loaded, but not removed.
+    assert got == [
+        ("a.txt", 2, 1, True),
+        ("b.TXT", 0, 0, False),
+        ("b.txt", 1, 0, True),
+        ("old/c.txt", 0, 0, False),
+        ("theirs.txt", 1, 1, False),
+    ]
+    assert [name for name, _, _ in all_files(spark, spool.folder)] == ["b.TXT", "old/c.txt", "theirs.txt"]
+    assert rows(store.read("rejected_lines"), "source_file", "line_no") == [("a.txt", 2), ("b.txt", 1)]
+    assert rows(store.read("jobs"), "job_id") == [("A",), ("D",)]
+    assert rows(consume(spool, store), "removed") == [(False,)] * 3
+
+
+@pytest.mark.parametrize("step", ["jobs", "load"])
+def test_stopped_run_keeps_every_file(spark, scratch, step):
+    spool, store = made_up_spool(spark, scratch), TripStore(spark, os.path.join(scratch, "store"))
+    before = all_files(spark, spool.folder)
+    with pytest.raises(StopAfter):
+        consume(spool, store, stop_after=step)
+    assert all_files(spark, spool.folder) == before
+    # It arrived after the run that listed its files.
+    spool.add(spark.createDataFrame([("new.txt", line("N", 1))], "source_file string, raw string"))
+    consume(spool, store)
+    assert [name for name, _, _ in all_files(spark, spool.folder)] == ["b.TXT", "old/c.txt"]
+    assert rows(store.read("jobs"), "job_id") == [("A",), ("N",)] and store.read("legs").count() == 2
+
+
+def test_file_that_arrives_during_the_run_stays(spark, scratch, monkeypatch):
+    spool, store = made_up_spool(spark, scratch), TripStore(spark, os.path.join(scratch, "store"))
+    finish = store.write_batch
+
+    def late(table, batch, df):
+        if table == "legs":
+            spool.add(spark.createDataFrame([("late.txt", line("L", 1))], "source_file string, raw string"))
+        return finish(table, batch, df)
+
+    monkeypatch.setattr(store, "write_batch", late)
+    consume(spool, store)
+    assert [name for name, _, _ in all_files(spark, spool.folder)] == ["b.TXT", "late.txt", "old/c.txt"]
+
+
 def test_merged_batches_keep_their_rows(spark, scratch):
     store = TripStore(spark, os.path.join(scratch, "store"))
     for name, texts in {"one": [line("A", 1), "{bad", "[1]"], "two": [line("B", 2), line("A", 3), "{bad"]}.items():
