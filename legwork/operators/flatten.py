@@ -39,10 +39,11 @@ def to_jobs(parsed: DataFrame) -> DataFrame:
     )
 
 
-def to_legs(parsed: DataFrame) -> DataFrame:
-    """One typed ``legs`` row per stop of each parsed trip line."""
-    stops = parsed.select("job_id", F.inline("_legs"))
+def to_legs(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One typed ``legs`` row per stop of each parsed trip line, after the line's columns in ``keep``."""
+    stops = parsed.select("job_id", *keep, F.inline("_legs"))
     return stops.select(
+        *keep,
         F.concat(F.col("job_id"), F.lit("_"), F.col("leg").cast("string")).alias("leg_id"),
         "job_id",
         F.col("leg").cast("int").alias("leg"),

@@ -5,7 +5,8 @@ on the bare timestamp column (``ts >= midnight cutoff``) so the predicate
 reaches the Parquet scan; per-driver statistics use two-phase aggregation, so a
 driver with a large share of the rows is combined map-side first; top-k lists
 use ``orderBy().limit()`` or a ranked window that Spark limits per partition.
-Ties are broken by the grouping key, ascending.
+Ties are broken by the grouping key, ascending. The reports on dwell and speed also take a table of trips
+with their stops nested, with None in place of ``legs``.
 """
 
 from __future__ import annotations
@@ -174,7 +175,8 @@ def speed_median(jobs: DataFrame, legs: DataFrame, approximate: bool = False) ->
     if approximate:
         return medians.approx_median(speeds, "driver_id", "speed", "median_speed")
     # A trip has segments exactly if it has a stop.
-    drivers = jobs.join(legs.select("job_id"), "job_id", "left_semi").select("driver_id").distinct()
+    driven = jobs.filter(F.size("stops") > 0) if legs is None else jobs.join(legs.select("job_id"), "job_id", "left_semi")
+    drivers = driven.select("driver_id").distinct()
     exact = medians.exact_median(speeds, "driver_id", "speed", "median_speed")
     return drivers.join(exact, "driver_id", "left")
 

@@ -6,6 +6,9 @@ job's start point to stop 1 (``end_leg_id`` 1), one drive into each later stop
 to the job's end point (``end_leg_id`` 999). All segments come from a single
 window pass over the stops of each job, partitioned by ``job_id``; a job holds
 at most 20 stops, so no window partition grows with the data.
+
+Where trips are stored with their stops in one row (:func:`nested_trips`), the functions here take that table as ``jobs`` and None
+as ``legs``. They then need neither a join nor a window, and give the same rows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.geo import euclidean, haversine_km
 from legwork.functions.times import seconds_between, whole_minute_hours
+from legwork.operators.medians import exact_median
 
 CLOSING_LEG = 999
 KMH_LIMIT = 80.0
@@ -36,14 +40,28 @@ def stops_with_jobs(jobs: DataFrame, legs: DataFrame) -> DataFrame:
     return s.join(j, "job_id", "inner")
 
 
-def stop_dwell(jobs: DataFrame, legs: DataFrame, keep_arrival: bool = False, keep_start: bool = False) -> DataFrame:
+STOP = ["leg", "arrive_time", "leave_time", "type", "xcoord", "ycoord"]
+
+
+def nested_trips(jobs: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each ``jobs`` row with ``stops``, the list of its stored stops in their order; an empty list if it has none."""
+    stops = legs.groupBy("job_id").agg(F.array_sort(F.collect_list(F.struct(*STOP))).alias("stops"))
+    kind = stops.schema["stops"].dataType
+    return jobs.join(stops, "job_id", "left").select(*jobs.columns, F.coalesce("stops", F.array().cast(kind)).alias("stops"))
+
+
+def stop_dwell(jobs: DataFrame, legs: DataFrame | None, keep_arrival: bool = False, keep_start: bool = False) -> DataFrame:
     """Time spent at each stored stop, in seconds, with the trip's driver.
 
     ``keep_arrival`` adds the stop's ``arrive_time``, ``keep_start`` the trip's ``start_time``.
     """
-    joined = legs.select("leg_id", "job_id", "leg", "arrive_time", "leave_time").join(
-        jobs.select("job_id", "driver_id", "start_time"), "job_id", "inner"
-    )
+    if legs is None:
+        joined = jobs.select("job_id", "driver_id", "start_time", F.inline("stops"))
+        joined = joined.withColumn("leg_id", F.concat("job_id", F.lit("_"), F.col("leg").cast("string")))
+    else:
+        joined = legs.select("leg_id", "job_id", "leg", "arrive_time", "leave_time").join(
+            jobs.select("job_id", "driver_id", "start_time"), "job_id", "inner"
+        )
     cols = [
         "leg_id",
         "job_id",
@@ -70,12 +88,41 @@ def _segment(end_leg: Column, fx: Column, fy: Column, tx: Column, ty: Column, de
     )
 
 
-def segment_endpoints(jobs: DataFrame, legs: DataFrame, keep_start: bool = False) -> DataFrame:
+def _nested_segments() -> Column:
+    """The segments of a trip with its ``stops``, as a list."""
+    stops = F.col("stops")
+    last = F.get(stops, F.size(stops) - 1)
+    start = F.struct(F.col("start_time").alias("leave_time"), F.col("start_xcoord").alias("xcoord"), F.col("start_ycoord").alias("ycoord"))
+    # What each drive begins at: the trip's start, then the stops.
+    origins = F.concat(F.array(start), F.transform(stops, lambda s: F.struct(s["leave_time"], s["xcoord"], s["ycoord"])))
+
+    def into(stop: Column, i: Column) -> Column:
+        origin = F.get(origins, i)
+        return _segment(
+            stop["leg"], origin["xcoord"], origin["ycoord"], stop["xcoord"], stop["ycoord"], origin["leave_time"], stop["arrive_time"]
+        )
+
+    closing = _segment(
+        F.lit(CLOSING_LEG),
+        last["xcoord"],
+        last["ycoord"],
+        F.col("end_xcoord"),
+        F.col("end_ycoord"),
+        last["leave_time"],
+        F.col("end_time"),
+    )
+    return F.when(F.size(stops) > 0, F.concat(F.transform(stops, into), F.array(closing)))
+
+
+def segment_endpoints(jobs: DataFrame, legs: DataFrame | None, keep_start: bool = False) -> DataFrame:
     """Every segment with both end points and its departure and arrival times.
 
     ``keep_start`` adds the trip's ``start_time``.
     """
     trip = ["job_id", "driver_id", *(["start_time"] if keep_start else [])]
+    ends = ["from_x", "from_y", "to_x", "to_y", "depart_time", "arrive_time"]
+    if legs is None:
+        return jobs.select(*trip, F.inline(_nested_segments())).select("job_id", "end_leg_id", "driver_id", *ends, *trip[2:])
     stops = stops_with_jobs(jobs, legs)
     w = Window.partitionBy("job_id").orderBy("leg")
     stops = stops.select(
@@ -106,18 +153,7 @@ def segment_endpoints(jobs: DataFrame, legs: DataFrame, keep_start: bool = False
         F.col("end_time"),
     )
     segs = F.when(F.col("_last"), F.array(into_stop, closing)).otherwise(F.array(into_stop))
-    return stops.select(*trip, F.inline(segs)).select(
-        "job_id",
-        "end_leg_id",
-        "driver_id",
-        "from_x",
-        "from_y",
-        "to_x",
-        "to_y",
-        "depart_time",
-        "arrive_time",
-        *trip[2:],
-    )
+    return stops.select(*trip, F.inline(segs)).select("job_id", "end_leg_id", "driver_id", *ends, *trip[2:])
 
 
 def segments(jobs: DataFrame, legs: DataFrame) -> DataFrame:
@@ -182,3 +218,32 @@ def negative_durations(jobs: DataFrame, legs: DataFrame) -> DataFrame:
         F.lit("travel").alias("kind"), "job_id", F.col("end_leg_id").alias("leg"), F.col("travel_s").alias("seconds")
     )
     return dwell.unionByName(travel)
+
+
+# A normal distribution's standard deviation is this many times its median deviation.
+NORMAL_DEVIATION = 1.4826
+
+
+def fast_segment_causes(jobs: DataFrame, legs: DataFrame | None, limit_kmh: float = KMH_LIMIT, deviations: float = 3.0) -> DataFrame:
+    """Why each segment above ``limit_kmh`` is fast: ``job_id, end_leg_id, driver_id, kmh, swapped_kmh, cause``.
+
+    A speed is plausible up to the median of all segments plus ``deviations`` robust standard deviations, which a few
+    absurd speeds don't move. A fast segment within that is ``real``. Else it is ``swapped`` if exchanging the coordinates of
+    one end point gives a plausible speed, the lower of both being ``swapped_kmh``, and ``broken`` if not.
+    """
+    hours = whole_minute_hours(F.col("depart_time"), F.col("arrive_time"))
+    ends = [F.col(c) for c in ("from_x", "from_y", "to_x", "to_y")]
+    fx, fy, tx, ty = ends
+    moving = segment_endpoints(jobs, legs).withColumn("hours", hours).filter("hours > 0")
+    moving = moving.select("job_id", "end_leg_id", "driver_id", *ends, "hours", (haversine_km(*ends) / F.col("hours")).alias("kmh"))
+
+    def median(speed: Column) -> float:
+        row = exact_median(moving.select(F.lit("all").alias("fleet"), speed.alias("kmh")), "fleet", "kmh", "kmh").first()
+        return row["kmh"] if row else 0.0
+
+    usual = median(F.col("kmh"))
+    plausible = usual + deviations * NORMAL_DEVIATION * median(F.abs(F.col("kmh") - usual))
+    swapped = F.least(haversine_km(fy, fx, tx, ty), haversine_km(fx, fy, ty, tx)) / F.col("hours")
+    fast = moving.filter(F.col("kmh") > float(limit_kmh)).withColumn("swapped_kmh", swapped)
+    cause = F.when(F.col("kmh") <= plausible, "real").when(F.col("swapped_kmh") <= plausible, "swapped").otherwise("broken")
+    return fast.select("job_id", "end_leg_id", "driver_id", "kmh", "swapped_kmh", cause.alias("cause"))

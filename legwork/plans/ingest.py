@@ -32,7 +32,7 @@ from legwork.operators.flatten import dedup_winners, to_jobs, to_legs
 from legwork.operators.validate import LENIENT, NO_RULES, classify_with_trip, parse_lines
 from legwork.session import configure
 from legwork.sources.landing import Spool, all_files, landing_files, read_lines
-from legwork.sources.store import FILES_SCHEMA, TripStore
+from legwork.sources.store import FILES_SCHEMA, TripStore, key_bucket
 
 RESULT_COLUMNS = ["source_file", "raw", "error_type", "accepted", "loaded"]
 
@@ -106,13 +106,15 @@ def consume(spool: Spool, store: TripStore, rules: str = LENIENT, stop_after: st
 def _load_decisions(winners: DataFrame, store: TripStore) -> DataFrame:
     """Mark each winner with whether its job id is new to ``jobs`` and to ``legs``.
 
-    The stored keys are first narrowed to this batch's job ids. Spark sends those ids to every task where their
-    measured size is small, so that the store is scanned but not shuffled, and shuffles both sides otherwise.
+    Of the store's index of job ids, only the partitions that this batch's ids fall into are read. The stored keys are then
+    narrowed to the batch's ids. Spark sends those ids to every task where their measured size is small, so that the stored ones
+    are not shuffled, and shuffles both sides otherwise.
     """
     keys = winners.select("job_id")
+    buckets = [r[0] for r in keys.select(key_bucket(F.col("job_id"))).distinct().collect()]
 
     def present(table: str, flag: str) -> DataFrame:
-        stored = store.read(table).select("job_id")
+        stored = store.stored_ids(table, buckets)
         return stored.join(keys, "job_id", "left_semi").distinct().select("job_id", F.lit(True).alias(flag))
 
     out = winners.join(present("jobs", "_in_jobs"), "job_id", "left").join(present("legs", "_in_legs"), "job_id", "left")

@@ -9,13 +9,14 @@ reference date is given.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork import schemas as S
-from legwork.operators import audits, fleet, flatten, reports, segments as seg, validate as V
-from legwork.session import configure
+from legwork.operators import audits, fleet, flatten, places, reports, resubmissions, segments as seg, validate as V
+from legwork.session import checkpoint_dir, configure
 from legwork.sources.landing import scan_lines as _scan
 
 # Reference date of the dated reports: the eve of the landing period, so the
@@ -113,6 +114,11 @@ def resubmitted_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return audits.resubmitted_jobs(_accepted_with_ids(spark, folder), jobs)
 
 
+def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop by stop, what each version of a resent trip would have changed."""
+    return resubmissions.resubmission_changes(_accepted_with_ids(spark, folder), table(spark, folder, "legs"))
+
+
 # Dedup, flattening and the rows a load appends ---------------------------------
 
 
@@ -140,6 +146,29 @@ def new_legs(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.flatten_legs(flatten.unseen(dedup_batch_jobs(spark, folder), legs))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a new table in the shared checkpoint folder, and read from there."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def nest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of trips that hold the list of their stops, from which dwell and speed reports need no join."""
+    return _written(seg.nested_trips(*_stored(spark, folder)), "trips")
+
+
+def find_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The places where vehicles stop, with their visits, drivers and mean time there."""
+    visits = table(spark, folder, "site_visits")
+    return places.place_summary(visits, _written(places.visit_places(visits), "visit-places"))
+
+
+def fast_segment_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each segment above 80 km/h was driven, comes from swapped coordinates or is broken."""
+    return seg.fast_segment_causes(*_stored(spark, folder))
+
+
 # Stored-table reports -----------------------------------------------------------
 
 

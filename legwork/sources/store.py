@@ -17,7 +17,8 @@ Tables: ``jobs`` and ``legs`` (the trip store), ``accepted_lines`` (append-only
 history of accepted raw lines), ``rejected_lines`` (quarantine, partitioned by
 ``error_type``), ``runs`` (the dedup winners and load decisions of each
 run), ``loaded_files`` (name, size and modification time of each landing file loaded), ``daily_totals``
-(what each batch adds to each day) and ``replacements`` (the lists).
+(what each batch adds to each day), ``driver_medians`` (what it adds to each driver's times and speeds), ``job_keys`` and
+``indexed_batches`` (an index of stored job ids) and ``replacements`` (the lists).
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legwork import schemas as S
@@ -71,6 +73,23 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("dwell_us", T.LongType()),
     ]
 )
+MEDIANS_SCHEMA = T.StructType(
+    [
+        T.StructField("driver_id", T.StringType()),
+        T.StructField("stops", T.LongType()),
+        T.StructField("speeds", T.LongType()),
+        T.StructField("dwell", T.BinaryType()),
+        T.StructField("speed", T.BinaryType()),
+    ]
+)
+KEYS_SCHEMA = T.StructType(
+    [
+        T.StructField("job_id", T.StringType()),
+        T.StructField("held_by", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+INDEXED_SCHEMA = T.StructType([T.StructField("held_by", T.StringType()), T.StructField("batch", T.StringType())])
 REPLACEMENTS_SCHEMA = T.StructType([T.StructField("replaced", T.StringType())])
 SCHEMAS = {
     "jobs": S.JOBS_SCHEMA,
@@ -80,9 +99,14 @@ SCHEMAS = {
     "runs": RUNS_SCHEMA,
     "loaded_files": FILES_SCHEMA,
     "daily_totals": DAILY_SCHEMA,
+    "driver_medians": MEDIANS_SCHEMA,
+    "job_keys": KEYS_SCHEMA,
+    "indexed_batches": INDEXED_SCHEMA,
     "replacements": REPLACEMENTS_SCHEMA,
 }
-PARTITIONS = {"rejected_lines": ["error_type"]}
+PARTITIONS = {"rejected_lines": ["error_type"], "job_keys": ["bucket"]}
+# The index of stored job ids has this many partitions, by a hash of the id.
+KEY_BUCKETS = 512
 # Batches are merged into files of about this size.
 FILE_BYTES = 256 << 20
 # Kinds of replacement.
@@ -106,6 +130,11 @@ def batches_to_merge(sizes: dict[str, int], file_bytes: int = FILE_BYTES) -> lis
     return taken if len(taken) > 1 else []
 
 
+def key_bucket(job_id: Column) -> Column:
+    """The partition of the index that holds a job id."""
+    return F.pmod(F.xxhash64(job_id), F.lit(KEY_BUCKETS)).cast("int")
+
+
 class TripStore:
     """Batch-committed Parquet tables under one root folder."""
 
@@ -184,7 +213,8 @@ class TripStore:
             return False
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._table_dir(table)}/batch={batch}/attempt={attempt}"
-        writer = df.select(*SCHEMAS[table].fieldNames()).write.mode("errorifexists")
+        rows = df.select(*SCHEMAS[table].fieldNames())
+        writer = (rows.repartition("bucket") if table == "job_keys" else rows).write.mode("errorifexists")
         if table in PARTITIONS:
             writer = writer.partitionBy(*PARTITIONS[table])
         writer.parquet(path)
@@ -216,6 +246,35 @@ class TripStore:
         rows = self.read(table, taken).coalesce(sum(sizes[b] for b in taken) // file_bytes + 1)
         return self.write_batch(table, self.start_replacement(table, MERGE, taken), rows)
 
+    def index_keys(self) -> list[str]:
+        """Add the job ids of new batches to the index, so that a load no longer reads them from ``jobs`` and ``legs``.
+
+        Returns the batches added, as ``table/batch``. Run it now and then, as each run writes a file per bucket; until then the ids
+        of new batches are read from the tables. A run that stops halfway is repeated without harm.
+        """
+        new = [(t, b) for t in ("jobs", "legs") for b in self._not_indexed(t)]
+        if new:
+            name = f"keys-{time.time_ns():020d}"
+            keys = None
+            for held_by in ("jobs", "legs"):
+                ids = self.read(held_by, [b for t, b in new if t == held_by]).select("job_id", F.lit(held_by).alias("held_by")).distinct()
+                keys = ids if keys is None else keys.unionByName(ids)
+            self.write_batch("job_keys", name, keys.withColumn("bucket", key_bucket(F.col("job_id"))))
+            self.write_batch("indexed_batches", name, self.spark.createDataFrame(new, INDEXED_SCHEMA))
+        return [f"{t}/{b}" for t, b in new]
+
+    def _not_indexed(self, table: str) -> list[str]:
+        indexed = {r["batch"] for r in self.read("indexed_batches").filter(F.col("held_by") == table).collect()}  # one row per batch
+        return sorted(b for b in self.committed(table) if b not in indexed)
+
+    def stored_ids(self, table: str, buckets: list[int]) -> DataFrame:
+        """The ``job_id`` values of ``jobs`` or ``legs`` whose hash falls into ``buckets``, and perhaps some others.
+
+        Of the index only the partitions of these buckets are read.
+        """
+        indexed = self.read("job_keys").filter(F.col("bucket").isin(buckets) & (F.col("held_by") == table))
+        return indexed.select("job_id").unionByName(self.read(table, self._not_indexed(table)).select("job_id"))
+
     def import_tables(self, jobs: DataFrame, legs: DataFrame, batch: str = "import") -> None:
         """Load existing ``jobs`` and ``legs`` rows, e.g. an export of another store."""
         self.write_batch("jobs", batch, jobs.select(*S.JOBS_COLUMNS))
