@@ -22,9 +22,20 @@ def _under_way(jobs: DataFrame) -> DataFrame:
 
 
 def trips_under_way(jobs: DataFrame) -> DataFrame:
-    """Trips and distinct drivers on the road in each dated hour: ``hour, trips, drivers``; empty hours absent."""
-    hours = F.sequence(hour_start(F.col("start_time")), hour_start(F.col("last_moment")), F.expr("interval 1 hour"))
-    per_driver = _under_way(jobs).select("driver_id", F.explode(hours).alias("hour")).groupBy("hour", "driver_id").count()
+    """Trips and distinct drivers on the road in each dated hour: ``hour, trips, drivers``; empty hours absent.
+
+    A trip is first split into years, then into days, then into hours, so that none becomes one long list, however wrong its times are.
+    """
+    hour = F.expr("interval 1 hour")
+    years = _under_way(jobs).select("*", F.explode(F.sequence(F.year("start_time"), F.year("last_moment"))).alias("year"))
+    first = F.greatest(F.to_date("start_time"), F.make_date("year", F.lit(1), F.lit(1)))
+    last = F.least(F.to_date("last_moment"), F.make_date("year", F.lit(12), F.lit(31)))
+    days = years.select("driver_id", "start_time", "last_moment", F.explode(F.sequence(first, last)).alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    begin = F.greatest(hour_start(F.col("start_time")), midnight)
+    end = F.least(hour_start(F.col("last_moment")), F.timestamp_add("HOUR", F.lit(23), midnight))
+    hours = days.select("driver_id", F.explode(F.sequence(begin, end, hour)).alias("hour"))
+    per_driver = hours.groupBy("hour", "driver_id").count()
     return per_driver.groupBy("hour").agg(F.sum("count").alias("trips"), F.count(F.lit(1)).alias("drivers"))
 
 

@@ -89,7 +89,7 @@ KEYS_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
-INDEXED_SCHEMA = T.StructType([T.StructField("held_by", T.StringType()), T.StructField("batch", T.StringType())])
+INDEXED_SCHEMA = T.StructType([T.StructField("held_by", T.StringType()), T.StructField("covered", T.StringType())])
 REPLACEMENTS_SCHEMA = T.StructType([T.StructField("replaced", T.StringType())])
 SCHEMAS = {
     "jobs": S.JOBS_SCHEMA,
@@ -264,7 +264,7 @@ class TripStore:
         return [f"{t}/{b}" for t, b in new]
 
     def _not_indexed(self, table: str) -> list[str]:
-        indexed = {r["batch"] for r in self.read("indexed_batches").filter(F.col("held_by") == table).collect()}  # one row per batch
+        indexed = {r["covered"] for r in self.read("indexed_batches").filter(F.col("held_by") == table).collect()}  # one row per batch
         return sorted(b for b in self.committed(table) if b not in indexed)
 
     def stored_ids(self, table: str, buckets: list[int]) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from brute_rules import verdict
+from brute_rules import parse, parse_time, verdict
 
 from legwork.plans import queries as Q
 
@@ -36,21 +36,31 @@ def test_dedup_keeps_smallest_line_per_job(spark, data_dir, scanned):
     assert got == winners
 
 
-def test_flattened_rows_follow_the_winners(spark, data_dir, scanned):
-    winners = {}
-    for f, raw, _, ok in scanned:
-        if ok:
-            j = _job_id(raw)
-            winners[j] = min(winners.get(j, (f, raw)), (f, raw))
-    stops = 0
-    for _, raw in winners.values():
-        doc = json.loads(raw.strip(" \t\r\n"))
-        stops += sum(1 for k in doc if k.startswith("leg_"))
-    legs = Q.flatten_legs(spark, data_dir)
-    assert legs.count() == stops
-    assert legs.select("leg_id").distinct().count() == stops
-    jobs = Q.flatten_jobs(spark, data_dir).collect()
-    assert sorted(r.job_id for r in jobs) == sorted(winners)
+def plain_rows(raw):
+    """The ``jobs`` row and the ``legs`` rows of an accepted line."""
+    _, doc, _ = parse(raw)
+    wall = lambda text: parse_time(text, False)[0]
+    xy = lambda value: tuple(float(v) for v in value)
+    job_id = doc["job_id"]
+    start, end = (
+        (wall(doc[f"{at}_time"]), doc[f"{at}_state"], *xy(doc[f"{at}_coordinate"])) for at in ("start", "end")
+    )
+    legs = []
+    for key, stop in doc.items():
+        if key.startswith("leg_"):
+            n = int(key[4:])
+            times = wall(stop["arrive_time"]), wall(stop["leave_time"])
+            legs.append((f"{job_id}_{n}", job_id, n, *times, stop["type"], *xy(stop["coordinate"])))
+    return (job_id, doc["driver_id"], *start, *end), legs
+
+
+@pytest.mark.parametrize("table_dir", ["sf0.01", "odd"])
+def test_every_flattened_value(spark, table_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], table_dir)
+    winners = [r.raw for r in Q.dedup_batch_jobs(spark, folder).collect()]
+    rows = [plain_rows(raw) for raw in winners]
+    assert sorted(map(tuple, Q.flatten_jobs(spark, folder).collect())) == sorted(job for job, _ in rows)
+    assert sorted(map(tuple, Q.flatten_legs(spark, folder).collect())) == sorted(leg for _, legs in rows for leg in legs)
 
 
 def test_rejection_summary_counts(spark, data_dir, scanned):
