@@ -5,6 +5,8 @@ passage is compared with a template by the Dice coefficient of their sets of wor
 The passages are the windows of a text that begin and end where a run of the template's bigrams does; no other
 window is more alike. A coefficient of t needs t / (2 - t) of the template's bigrams, so a text without any of a few chosen
 ones has no such window and is ruled out by one search.
+
+Notices of related licences differ in few words. Templates mark those that tell them apart, and a passage must have them.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Licence names and the words of their notices.
+# Licence names and the words of their notices. Words between asterisks are needed in that order.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
@@ -32,16 +34,26 @@ TEMPLATES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.",
+    ],
+    "BSD-3-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. 3. *Neither the name* of the copyright holder nor the names of its "
+        "contributors may be used to *endorse or promote* products derived from this software without specific prior "
+        "written permission.",
+    ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -50,19 +62,33 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
 }
+# The GNU licences share their notices but for the licence's name, its version and the word for the work.
+for _licence, _named, _version in [
+    ("GPL-2.0", "*GNU General* Public License", "2"),
+    ("GPL-3.0", "*GNU General* Public License", "3"),
+    ("LGPL-2.1", "GNU *Lesser General* Public License", "2.1"),
+    ("LGPL-3.0", "GNU *Lesser General* Public License", "3"),
+    ("AGPL-3.0", "GNU *Affero General* Public License", "3"),
+]:
+    TEMPLATES[_licence] = [
+        f"This work is licensed under the {_named}, *version {_version}*.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_named} as published "
+        f"by the Free Software Foundation, either *version {_version}* of the License, or (at your option) any later version.",
+    ]
+# So do the Creative Commons licences, but for their conditions.
+for _short, _conditions in [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    TEMPLATES[f"CC-{_short}-4.0"] = [
+        f"Licensed under *CC {_short} 4.0*.",
+        f"This work is licensed under a Creative Commons *{_conditions} 4.0* International License.",
+    ]
 LEAST_LIKENESS = 0.8
 
 
@@ -72,19 +98,24 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(own, own[1:])})
 
 
+def needed_bigrams(text: str) -> list[str]:
+    """The pairs of neighbouring words between the asterisks of a template."""
+    return sorted({gram for part in text.split("*")[1::2] for gram in template_bigrams(part)})
+
+
 def _least_shared(size: int, likeness: float) -> int:
     """How many of a template's ``size`` bigrams a passage of at least ``likeness`` has."""
     return max(1, math.ceil(size * likeness / (2 - likeness) - 1e-9))
 
 
-def _signs(entries: list[tuple[str, list[str]]], likeness: float) -> str:
+def _signs(entries: list[tuple[str, list[str], list[str]]], likeness: float) -> str:
     """A pattern that every lower-case text with a notice matches.
 
     A notice lacks few of its template's bigrams, so it has one of any greater number of them. The longest are
     taken, as they are rare elsewhere.
     """
     after: dict[str, set[str]] = {}
-    for _, grams in entries:
+    for _, grams, _ in entries:
         for gram in sorted(grams, key=lambda g: (-len(g), g))[: len(grams) - _least_shared(len(grams), likeness) + 1]:
             first, second = gram.split(" ")
             after.setdefault(first, set()).add(second)
@@ -108,7 +139,11 @@ def _windows(entry: Column, likeness: float) -> Column:
     def measured(first: Column, last: Column) -> Column:
         return F.transform(
             F.array(F.array_distinct(F.slice("_pairs", first + 1, last - first + 1))),
-            lambda own: F.struct(F.size(own).alias("size"), F.size(F.array_intersect(own, entry["grams"])).alias("shared")),
+            lambda own: F.struct(
+                F.size(own).alias("size"),
+                F.size(F.array_intersect(own, entry["grams"])).alias("shared"),
+                (F.size(F.array_except(entry["needed"], own)) == 0).alias("told"),
+            ),
         )[0]
 
     def window(first: Column, last: Column, m: Column) -> Column:
@@ -118,6 +153,7 @@ def _windows(entry: Column, likeness: float) -> Column:
             entry["licence"].alias("licence"),
             first.alias("first"),
             last.alias("last"),
+            m["told"].alias("told"),
         )
 
     def from_start(start: Column) -> Column:
@@ -133,7 +169,7 @@ def _windows(entry: Column, likeness: float) -> Column:
         lambda s: F.coalesce(F.get(at, s["k"] - 1) != s["first"] - 1, F.lit(True))
         & F.coalesce(F.get(at, s["k"] + entry["least"] - 1) < s["first"] + entry["reach"], F.lit(False)),
     )
-    return F.filter(F.flatten(F.transform(starts, from_start)), lambda w: w["likeness"] >= likeness)
+    return F.filter(F.flatten(F.transform(starts, from_start)), lambda w: w["told"] & (w["likeness"] >= likeness))
 
 
 def licence_notices(
@@ -147,9 +183,11 @@ def licence_notices(
     columns other than ``doc_id`` and ``text`` are ignored.
     """
     entries = [
-        (name, template_bigrams(text)) for name, texts in sorted((templates or TEMPLATES).items()) for text in texts
+        (name, template_bigrams(text), needed_bigrams(text))
+        for name, texts in sorted((templates or TEMPLATES).items())
+        for text in texts
     ]
-    entries = [(name, grams) for name, grams in entries if grams]
+    entries = [entry for entry in entries if entry[1]]
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
     if not entries:
         return rows.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("likeness"), F.col("_text").alias("notice")).limit(0)
@@ -159,14 +197,15 @@ def licence_notices(
     rows = _computed(rows, "_words", F.transform("_tokens", lambda t: F.lower(F.regexp_extract(t, r"^[\p{L}\p{N}]+", 0))))
     following = lambda w, i: F.concat(w, F.lit(" "), F.coalesce(F.get("_words", i + 1), F.lit("")))
     rows = _computed(rows, "_pairs", F.transform("_words", following))
-    known = sorted({g for _, grams in entries for g in grams})
+    known = sorted({g for _, grams, _ in entries for g in grams})
     placed = F.transform("_pairs", lambda p, i: F.struct(i.alias("at"), p.alias("gram")))
     rows = _computed(rows, "_known", F.filter(placed, lambda h: h["gram"].isin(known)))
 
-    def place(name: str, grams: list[str]) -> Column:
+    def place(name: str, grams: list[str], needed: list[str]) -> Column:
         return F.struct(
             F.lit(name).alias("licence"),
             F.array(*map(F.lit, grams)).alias("grams"),
+            F.array(*map(F.lit, needed)).cast("array<string>").alias("needed"),
             F.lit(_least_shared(len(grams), likeness)).alias("least"),
             # Twice the most bigrams of a window that is alike enough, as some may be repeated.
             F.lit(math.ceil(2 * len(grams) * (2 - likeness) / likeness)).alias("reach"),
