@@ -3,7 +3,7 @@
 Every text is a sequence of line ids. Prefix doubling ranks the suffixes of all sequences by their first 1, 2, 4, ...
 lines: in each round a suffix's rank and that of the suffix as many lines further on are sorted as a pair. Suffixes that share
 a prefix are neighbours in that order and form an interval; the prefix they share is a run of lines that the corpus
-holds more than once. The run stays where it comes first and is deleted from all later places.
+holds more than once. The run stays whole where it comes first and is deleted from all later places.
 
 Lines that occur once can't be in such a run, and end a sequence. Only runs with enough words matter, so ranks need to tell
 apart no more lines than that many words can fill.
@@ -61,7 +61,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id, text_hash`` and ``lines``, the places of the lines to delete, for each text with a later copy.
 
     A line goes if it lies in a run of whole lines with at least ``min_words`` words that is also found earlier, in a text with
-    a smaller ``doc_id`` or further up in its own. Rows equal in both
+    a smaller ``doc_id`` or further up in its own. It stays if it also belongs to a run that comes first there: where copies
+    overlap, the first one is kept whole. Rows equal in both
     ``doc_id`` and text count as one text. Blank lines neither count nor end a run.
     """
     rows, levels = _ranked(_stretches(_lines(docs), min_words), min_words)
@@ -90,8 +91,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct(*DOC, "line")
     firsts = rows.groupBy("length", "head", "tail").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     firsts = settled(firsts.filter(~F.col("first").eqNullSafe(F.col("last"))).drop("last"))
-    later = rows.join(firsts, ["length", "head", "tail"]).filter(~place.eqNullSafe(F.col("first")))
-    gone = later.select(*DOC, F.explode("span").alias("line")).distinct()
+    copies = rows.join(firsts, ["length", "head", "tail"]).withColumn("_first", place.eqNullSafe(F.col("first")))
+    lines = copies.select(*DOC, "_first", F.explode("span").alias("line")).groupBy(*DOC, "line").agg(F.bool_or("_first").alias("kept"))
+    gone = lines.filter("not kept")
     return gone.groupBy(*DOC).agg(F.array_sort(F.collect_list("line")).alias("lines"))
 
 
