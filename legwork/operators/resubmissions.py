@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.geo import euclidean
@@ -43,7 +43,8 @@ def resubmission_changes(accepted: DataFrame, legs: DataFrame) -> DataFrame:
     first = new.filter("version = 1 and known is null").select("job_id", "leg", *VALUES)
     before = F.struct(*VALUES).alias("before")
     kept = stored.unionByName(first).select("job_id", "leg", before)
-    expected = lines_of(new).join(kept, "job_id")
+    # An accepted line has at least one stop, so each version is there.
+    expected = new.select("job_id", "version").distinct().join(kept, "job_id")
     found = new.select("job_id", "version", "leg", F.struct(*VALUES).alias("after"))
     both = expected.join(found, ["job_id", "version", "leg"], "full")
 
@@ -60,8 +61,3 @@ def resubmission_changes(accepted: DataFrame, legs: DataFrame) -> DataFrame:
         shift("leave_time").alias("leave_shift_s"),
         only(euclidean(old["xcoord"], old["ycoord"], now["xcoord"], now["ycoord"])).alias("dist"),
     )
-
-
-def lines_of(stops: DataFrame) -> DataFrame:
-    """Each version among some stops, once. An accepted line has at least one stop."""
-    return stops.select("job_id", "version").distinct()
