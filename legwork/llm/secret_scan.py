@@ -44,24 +44,19 @@ PATH = r"(/[A-Za-z_-]+){3,}"
 PATH_WORDS = r"(?:^|/)(?![^/]{20})(?:[A-Za-z]*[0-9]{0,3}[-_])*[A-Za-z]*[0-9]{0,3}(?=/|$)"
 
 
-def _found(text: Column, gaps: Column, matches: Column) -> Column:
+def _running_sums(lengths: Column) -> Column:
+    """The sum of each element and all before it, by doubling the reach of every sum in turn."""
+    add = lambda sums, reach: F.transform(sums, lambda n, i: n + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+    reaches = F.array(*(F.lit(1 << k) for k in range(31)))
+    return F.aggregate(reaches, lengths, lambda sums, reach: F.when(reach < F.size(sums), add(sums, reach)).otherwise(sums))
+
+
+def _found(gaps: Column, matches: Column) -> Column:
     """Start, end and text of each match, from what lies between the matches; offsets in code points, ends exclusive."""
-    step = lambda a, m: F.struct(
-        (a["i"] + 1).alias("i"),
-        (a["at"] + F.length(F.get(gaps, a["i"])) + F.length(m)).alias("at"),
-        F.concat(
-            a["spans"],
-            F.array(
-                F.struct(
-                    (a["at"] + F.length(F.get(gaps, a["i"]))).alias("start"),
-                    (a["at"] + F.length(F.get(gaps, a["i"])) + F.length(m)).alias("end"),
-                    m.alias("value"),
-                )
-            ),
-        ).alias("spans"),
-    )
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.aggregate(matches, F.struct(F.lit(0).alias("i"), F.lit(0).alias("at"), none.alias("spans")), step, lambda a: a["spans"])
+    # After the last match comes one more gap.
+    ends = _running_sums(F.zip_with(gaps, matches, lambda g, m: F.length(g) + F.coalesce(F.length(m), F.lit(0))))
+    span = lambda end, m: F.struct((end - F.length(m)).alias("start"), end.alias("end"), m.alias("value"))
+    return F.filter(F.zip_with(ends, matches, span), lambda s: s["value"].isNotNull())
 
 
 def highest_entropy(value: Column) -> Column:
@@ -97,9 +92,10 @@ def highest_entropy(value: Column) -> Column:
 
 
 def _of_kind(found: Column, place: int) -> Column:
-    """Matches as ``start, kind, end``; none for null."""
-    spans = F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("kind"), s["end"].alias("end")))
-    return F.coalesce(spans, F.array().cast("array<struct<start:int,kind:int,end:int>>"))
+    """Matches as ``start, kind, end, value``; none for null. Only random strings keep their value, as they are still to be measured."""
+    value = lambda s: s["value"] if KINDS[place] == RANDOM else F.lit(None).cast("string")
+    one = lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("kind"), s["end"].alias("end"), value(s).alias("value"))
+    return F.coalesce(F.transform(found, one), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>"))
 
 
 def _looks_random(value: Column) -> Column:
@@ -126,16 +122,17 @@ def secrets(docs: DataFrame) -> DataFrame:
     for kind, pattern in PATTERNS.items():
         rows = rows.withColumn(f"_{kind}_gaps", F.when(F.col(f"_{kind}").isNotNull(), F.split("text", pattern)))
     for kind in KINDS:
-        rows = rows.withColumn(f"_{kind}", _found(F.col("text"), F.col(f"_{kind}_gaps"), F.col(f"_{kind}"))).drop(f"_{kind}_gaps")
+        rows = rows.withColumn(f"_{kind}", _found(F.col(f"_{kind}_gaps"), F.col(f"_{kind}"))).drop(f"_{kind}_gaps")
     value = lambda s: F.regexp_extract(s["value"], PATTERNS[ASSIGN], 2)
-    keep = {ASSIGN: lambda s: F.length(value(s)) >= SHORTEST_VALUE, RANDOM: lambda s: _looks_random(s["value"])}
-    spans = []
-    for place, kind in enumerate(KINDS):
-        own = F.filter(f"_{kind}", keep[kind]) if kind in keep else F.col(f"_{kind}")
-        spans.append(_of_kind(own, place))
-    rows = rows.select("doc_id", F.concat(*spans[:3]).alias("_known"), spans[3].alias("_random"))
-    new = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] == r["start"]) & (k["end"] == r["end"])))
-    return rows.select("doc_id", F.array_sort(F.concat("_known", new)).alias("spans"))
+    rows = rows.withColumn(f"_{ASSIGN}", F.filter(f"_{ASSIGN}", lambda s: F.length(value(s)) >= SHORTEST_VALUE))
+    spans = [_of_kind(F.col(f"_{kind}"), place) for place, kind in enumerate(KINDS)]
+    rows = rows.select("doc_id", F.array_sort(F.concat(*spans)).alias("_all"))
+    # Matches of one kind don't overlap, so those that start where a random string does come right before it.
+    before = lambda i: F.array(*(F.get("_all", i - k) for k in range(1, len(KINDS))))
+    same = lambda s, k: F.coalesce((k["start"] == s["start"]) & (k["end"] == s["end"]), F.lit(False))
+    new = lambda s, i: ~F.exists(before(i), lambda k: same(s, k)) & _looks_random(s["value"])
+    kept = F.filter("_all", lambda s, i: (s["kind"] != KINDS.index(RANDOM)) | new(s, i))
+    return rows.select("doc_id", F.transform(kept, lambda s: s.dropFields("value")).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
