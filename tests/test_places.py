@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import math
+import pathlib
 import random
 
 from legwork.operators.places import place_summary, visit_places
@@ -59,3 +60,17 @@ def test_places(spark):
     got = {(r.xcoord, r.ycoord): (r.visits, r.drivers, round(r.avg_dwell_s, 6)) for r in place_summary(visits, placed).collect()}
     assert got == {p: (len(m), len({i % 7 for i in m}), round(sum(m) / len(m), 6)) for p, m in members.items()}
     assert visit_places(visits.limit(0)).count() == 0
+
+
+def test_a_busy_depot_is_not_compared_pair_by_pair(spark):
+    """2,000 different positions on 6 by 6 metres have 4 million pairs within reach, which must not be written out."""
+    rnd = random.Random(4)
+    at = dt.datetime(2024, 1, 1)
+    spots = [(22.3 + rnd.uniform(0, 6) * METRE, 114.2 + rnd.uniform(0, 6) * METRE) for _ in range(2000)]
+    schema = "visit_id long, driver_id string, arrive_time timestamp_ntz, leave_time timestamp_ntz, xcoord double, ycoord double"
+    visits = spark.createDataFrame([(i, "d", at, at, *spot) for i, spot in enumerate(spots)], schema)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    written = lambda: {p: p.stat().st_size for folder in folders for p in pathlib.Path(folder).rglob("*.data")}
+    before = written()
+    assert {(r.xcoord, r.ycoord) for r in visit_places(visits).collect()} == {min(spots)}
+    assert sum(size for path, size in written().items() if path not in before) < 5_000_000
