@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from legwork.plans import ingest
 from legwork.plans.daily_totals import daily_totals, refresh_daily_totals
 from legwork.plans.ingest import StopAfter, consume, ingest_batch, ingest_folder
 from legwork.plans.quarantine import release_quarantine
@@ -386,3 +387,12 @@ def test_daily_totals_follow_each_batch(spark, scratch):
     both = [("2024-01-04", 1, 0, 0.0, True), ("2024-01-05", 1, 3, 360.0, True)]
     assert [(str(r[0]), *r[1:]) for r in rows(daily_totals(store, "two"), *columns)] == both
     assert [r[-1] for r in rows(daily_totals(store, "one"), *columns)] == [False, True]
+
+
+def test_a_clean_run_parses_each_line_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "parse_lines", None, raising=False)  # the second parse, of lines already judged
+    lines = spark.createDataFrame([("a.txt", line("A", 3)), ("a.txt", "{bad"), ("b.txt", line("A", 2))], "source_file string, raw string")
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    ingest_batch(lines, store, "land")
+    assert rows(store.read("jobs"), "job_id", "driver_id") == [("A", "d1")]
+    assert rows(store.read("legs"), "leg_id", "xcoord") == [("A_1", 1.0), ("A_2", 2.0), ("A_3", 3.0)]
