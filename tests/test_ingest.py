@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from legwork.plans import ingest
 from legwork.plans.daily_totals import daily_totals, refresh_daily_totals
 from legwork.plans.ingest import StopAfter, consume, ingest_batch, ingest_folder
@@ -390,9 +392,21 @@ def test_daily_totals_follow_each_batch(spark, scratch):
 
 
 def test_a_clean_run_parses_each_line_once(spark, scratch, monkeypatch):
-    monkeypatch.setattr(ingest, "parse_lines", None, raising=False)  # the second parse, of lines already judged
+    monkeypatch.setattr(ingest, "parse_lines", None)  # the second parse, of lines already judged
     lines = spark.createDataFrame([("a.txt", line("A", 3)), ("a.txt", "{bad"), ("b.txt", line("A", 2))], "source_file string, raw string")
     store = TripStore(spark, os.path.join(scratch, "store"))
     ingest_batch(lines, store, "land")
     assert rows(store.read("jobs"), "job_id", "driver_id") == [("A", "d1")]
     assert rows(store.read("legs"), "leg_id", "xcoord") == [("A_1", 1.0), ("A_2", 2.0), ("A_3", 3.0)]
+
+
+def test_a_replay_judges_no_line_again(spark, scratch):
+    lines = spark.createDataFrame([("a.txt", line("A", 3)), ("a.txt", "{bad"), ("b.txt", line("B"))], "source_file string, raw string")
+    store = TripStore(spark, os.path.join(scratch, "store"))
+    with pytest.raises(StopAfter):
+        ingest_batch(lines, store, "land", stop_after="jobs")
+    unread = lines.withColumn("raw", F.when(F.length("raw") > 0, F.raise_error(F.lit("read again"))))
+    ingest_batch(unread, store, "land")
+    assert rows(store.read("jobs"), "job_id") == [("A",), ("B",)]
+    assert rows(store.read("legs"), "leg_id") == [("A_1",), ("A_2",), ("A_3",), ("B_1",)]
+    assert store.read("accepted_lines").count() == 2 and store.read("rejected_lines").count() == 1
