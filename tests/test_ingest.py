@@ -410,3 +410,14 @@ def test_a_replay_judges_no_line_again(spark, scratch):
     assert rows(store.read("jobs"), "job_id") == [("A",), ("B",)]
     assert rows(store.read("legs"), "leg_id") == [("A_1",), ("A_2",), ("A_3",), ("B_1",)]
     assert store.read("accepted_lines").count() == 2 and store.read("rejected_lines").count() == 1
+
+
+def test_only_the_named_files_are_opened(spark, scratch):
+    land = os.path.join(scratch, "in")
+    names = ["a[1]*.txt", "a1x.txt", "b {c}.txt", "d%20?.txt"]
+    for name in names:
+        write(land, name, [name])
+    for some in (names[:1], names[2:]):
+        lines = read_lines(spark, land, True, some)
+        assert rows(lines, "raw", "line_no") == sorted((n, 1) for n in some)
+        assert len(lines.inputFiles()) == len(some)
