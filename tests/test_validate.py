@@ -103,6 +103,17 @@ CASES = [
         None,
         None,
     ),
+    ("coordinate in quotes", trip(start_coordinate="[0, 0]"), "schema", "schema"),
+    ("trip in quotes", json.dumps(BASE), "schema", "schema"),
+    ("stop in quotes", trip(leg_1=json.dumps(STOP)), "schema", "schema"),
+    ("number beyond a double", BASE.replace("[0, 0]", "[1e999, 0]", 1), None, None),
+    ("text Infinity", trip(start_coordinate=["Infinity", 0]), "schema", "schema"),
+    ("text Infinity beside the number", BASE.replace("[0, 0]", '["Infinity", 1e999]', 1), "schema", "schema"),
+    ("text with an exponent", trip(start_coordinate=["1e5", 0]), "schema", "schema"),
+    ("numbers with exponents", BASE.replace("[0, 0]", "[1e40, -1.5E-30]", 1), None, None),
+    ("offset of 25 hours", trip(start_time="2024-01-05T08:00:00+25:00"), "schema", "schema"),
+    ("quotes and backslashes in ids", trip(job_id='a"\\,"leg_1":{', driver_id="\\"), None, None),
+    ("leg_100", trip(leg_100=STOP2), "legs", "legs"),
     ("escaped key", BASE.replace('"job_id"', '"job\\u005fid"'), None, None),
 ]
 
