@@ -421,3 +421,11 @@ def test_only_the_named_files_are_opened(spark, scratch):
         lines = read_lines(spark, land, True, some)
         assert rows(lines, "raw", "line_no") == sorted((n, 1) for n in some)
         assert len(lines.inputFiles()) == len(some)
+
+
+def test_day_report_counts_archived_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "batch_verdicts", lambda *_: None)  # the verdict of each line, which the counts don't need
+    lines = [("a.txt", "2024-01-05", line("A", 2)), ("a.txt", "2024-01-05", "{bad"), ("b.txt", "2024-01-06", line("A", 3)), ("b.txt", "2024-01-06", line("B", 1))]
+    frame = spark.createDataFrame(lines, "source_file string, landed_at string, raw string")
+    got = ingest.ingest_by_day(frame, TripStore(spark, os.path.join(scratch, "store")))
+    assert [(str(r[0]), *r[1:]) for r in got.collect()] == [("2024-01-05", 2, 1, 1, 2), ("2024-01-06", 2, 0, 1, 1)]
