@@ -11,7 +11,7 @@ from legwork.plans import ingest
 from legwork.plans.daily_totals import daily_totals, refresh_daily_totals
 from legwork.plans.ingest import StopAfter, consume, ingest_batch, ingest_folder
 from legwork.plans.quarantine import release_quarantine
-from legwork.sources.landing import Spool, all_files, read_lines, write_lines
+from legwork.sources.landing import Spool, all_files, landing_files, read_lines, write_lines
 from legwork.sources.store import TripStore, batches_to_merge
 from legwork.streaming.ingest_stream import ingest_stream
 
@@ -429,3 +429,22 @@ def test_day_report_counts_archived_lines(spark, scratch, monkeypatch):
     frame = spark.createDataFrame(lines, "source_file string, landed_at string, raw string")
     got = ingest.ingest_by_day(frame, TripStore(spark, os.path.join(scratch, "store")))
     assert [(str(r[0]), *r[1:]) for r in got.collect()] == [("2024-01-05", 2, 1, 1, 2), ("2024-01-06", 2, 0, 1, 1)]
+
+
+def test_folder_listing_asks_the_file_system_once(spark, scratch, monkeypatch):
+    client = type(spark.sparkContext._gateway._gateway_client)
+    send, sent = client.send_command, []
+    monkeypatch.setattr(client, "send_command", lambda self, *a, **k: sent.append(a) or send(self, *a, **k))
+    calls = []
+    for files in (3, 90):
+        land = os.path.join(scratch, f"in{files}")
+        write(land, "old/b.txt", ["skip"])
+        for i in range(files):
+            write(land, f"{i} %é.txt", [str(i)])
+        sent.clear()
+        found = landing_files(spark, land).collect()
+        calls.append(len(sent))
+        assert sorted(r["source_file"] for r in found) == sorted(f"{i} %é.txt" for i in range(files))
+        status = os.stat(os.path.join(land, "0 %é.txt"))
+        assert {(r["size"], r["modified"]) for r in found if r["source_file"][0] == "0"} == {(status.st_size, status.st_mtime_ns // 1_000_000)}
+    assert calls[1] < calls[0] + 90
