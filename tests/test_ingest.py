@@ -448,3 +448,11 @@ def test_folder_listing_asks_the_file_system_once(spark, scratch, monkeypatch):
         status = os.stat(os.path.join(land, "0 %é.txt"))
         assert {(r["size"], r["modified"]) for r in found if r["source_file"][0] == "0"} == {(status.st_size, status.st_mtime_ns // 1_000_000)}
     assert calls[1] < calls[0] + 90
+
+
+def test_small_batches_are_stored_in_few_files(spark, scratch):
+    land, root = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    write(land, "a.txt", [line(f"J{i}", 2) for i in range(40)])
+    ingest_stream(spark, land, TripStore(spark, root), os.path.join(scratch, "checkpoint")).awaitTermination()
+    for table in ("runs", "jobs", "legs"):
+        assert len([f for _, _, files in os.walk(os.path.join(root, table)) for f in files if f.endswith(".parquet")]) == 1
