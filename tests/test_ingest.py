@@ -456,3 +456,13 @@ def test_small_batches_are_stored_in_few_files(spark, scratch):
     ingest_stream(spark, land, TripStore(spark, root), os.path.join(scratch, "checkpoint")).awaitTermination()
     for table in ("runs", "jobs", "legs"):
         assert len([f for _, _, files in os.walk(os.path.join(root, table)) for f in files if f.endswith(".parquet")]) == 1
+
+
+def test_lines_of_a_day_are_judged_by_several_tasks(spark, scratch, monkeypatch):
+    tasks = []
+    count = lambda lines, *_: tasks.append(lines.select("raw", F.spark_partition_id().alias("task")).filter("raw > ''").select("task").distinct().count())
+    monkeypatch.setattr(ingest, "ingest_batch", count)
+    text = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(16)))
+    stored = spark.range(0, 12000, 1, 1).select(F.lit("a.txt").alias("source_file"), F.lit("2024-01-05").alias("landed_at"), text.alias("raw"))
+    ingest.ingest_by_day(stored, TripStore(spark, os.path.join(scratch, "store")))
+    assert tasks[0] > 1
