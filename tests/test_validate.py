@@ -208,3 +208,32 @@ def test_very_long_stop_key_gets_a_verdict(spark, repeats, expected):
     lines = spark.createDataFrame([("t.txt", '{"%s": 1}' % ("leg_1" * repeats))], "source_file string, raw string")
     for rules in (V.LENIENT, V.STRICT):
         assert [r.error_type for r in V.classify(lines, rules).collect()] == [expected]
+
+
+def test_common_form_and_general_parser_read_the_same(spark, data_dir):
+    """Most lines are read at once. With an escape in one key the same trip takes the general way, and every column agrees."""
+    # Trips made up for this test.
+    gap = {k: v for k, v in stops(3).items() if k != "leg_2"}
+    twice = trip()[:-1] + ', "job_id": "j2"}'
+    field_twice = trip().replace('"type": "UNLOAD"', '"arrive_time": "2024-01-05T09:10:00"', 1)
+    made = [
+        trip(),
+        trip(**stops(20)),
+        trip(**gap),
+        twice,
+        field_twice,
+        trip(end_state=None),
+        trip(start_coordinate=[-0.0, -0.5]),
+        trip(driver_id='d "1" \\ 司'),
+        trip(start_time="2024-02-30T08:00:00"),
+    ]
+    lines = spark.createDataFrame([("made.txt", raw) for raw in made], "source_file string, raw string")
+    assert lines.filter(V._is_plain(F.col("raw"))).count() == len(made)
+    whole = V._is_plain(F.col("raw")) & F.col("raw").contains('"end_coordinate"')
+    lines = lines.unionByName(Q.scan_lines(spark, data_dir).filter(whole))
+    assert lines.count() > 4000
+    escaped = lines.withColumn("raw", F.replace("raw", F.lit('"end_coordinate"'), F.lit('"end_coordin\\u0061te"')))
+    assert escaped.filter(V._is_plain(F.col("raw"))).isEmpty()
+    once, general = (V.parse_lines(df).drop("raw") for df in (lines, escaped))
+    assert once.exceptAll(general).isEmpty()
+    assert general.exceptAll(once).isEmpty()
